@@ -45,3 +45,11 @@ def small_dir(data_root):
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+os.environ["TZ"] = "UTC"
+try:
+    import time as _time
+    _time.tzset()
+except AttributeError:
+    pass
