@@ -1,10 +1,12 @@
 """Week-over-week checkpoint analysis over the hourly window table.
 
-The window table is written by an update-mode stream, so one ``window_id``
-can appear several times; :func:`current_windows` keeps its latest version.
-The range filter on ``start_time`` is applied before that step so it reaches
-the Parquet scan (a window id encodes its start, so all versions of a window
-share one start).
+The window emission log is written by an update-mode stream, so one
+``window_id`` can appear several times; :func:`current_windows` keeps its
+latest version. Versions of one id are not guaranteed to agree on their start,
+so over the raw log the current version is chosen first and the range is
+applied after it. The upserted table (one row per id, partitioned by start
+date) can be range-filtered directly, which prunes partitions at the scan;
+pass ``upserted=True`` for it.
 """
 
 from __future__ import annotations
@@ -53,16 +55,18 @@ def current_windows(windows: DataFrame) -> DataFrame:
             .select(*[F.col(f"v.{c}").alias(c) for c in WINDOW_VALUE_COLUMNS]))
 
 
-def scan_windows(windows: DataFrame, start, end, city: str | None = None) -> DataFrame:
+def scan_windows(windows: DataFrame, start, end, city: str | None = None,
+                 upserted: bool = False) -> DataFrame:
     """Current windows whose start lies in ``[start, end)``, optionally one city."""
-    pre = windows.where(in_range(F.col("start_time"), start, end))
+    current = windows.select(*WINDOW_VALUE_COLUMNS) if upserted else current_windows(windows)
+    out = current.where(in_range(F.col("start_time"), start, end))
     if city is not None:
-        pre = pre.where(F.col("city") == F.lit(city))
-    return current_windows(pre)
+        out = out.where(F.col("city") == F.lit(city))
+    return out
 
 
-def _range_windows(windows: DataFrame, start, end, city=None) -> DataFrame:
-    return scan_windows(windows, start, end, city).where(F.col("city").isNotNull())
+def _range_windows(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
+    return scan_windows(windows, start, end, city, upserted).where(F.col("city").isNotNull())
 
 
 def _with_side_totals(df: DataFrame, prefix: str = "") -> DataFrame:
@@ -77,15 +81,15 @@ TOTALS_COLUMNS = ["city", "checkpoint", *COUNTER_COLUMNS, "total_count", "total_
                   "total_exit", "admin_count"]
 
 
-def checkpoint_totals(windows: DataFrame, start, end, city=None) -> DataFrame:
+def checkpoint_totals(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
     """Per (city, checkpoint): summed counters, side totals and admin count."""
-    summed = (_range_windows(windows, start, end, city)
+    summed = (_range_windows(windows, start, end, city, upserted)
               .groupBy("city", "checkpoint")
               .agg(*[F.sum(c).cast("bigint").alias(c) for c in SUM_COLUMNS]))
     return _with_side_totals(summed).select(*TOTALS_COLUMNS)
 
 
-def _two_period_sums(windows: DataFrame, start, end, city=None) -> DataFrame:
+def _two_period_sums(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
     """Current and previous-range sums in one scan and one aggregate.
 
     The previous range is as long as the current one and ends at ``start``.
@@ -93,7 +97,7 @@ def _two_period_sums(windows: DataFrame, start, end, city=None) -> DataFrame:
     """
     s, e = _as_datetime(start), _as_datetime(end)
     prev_start = s - (e - s)
-    both = _range_windows(windows, prev_start, e, city)
+    both = _range_windows(windows, prev_start, e, city, upserted)
     cur = F.col("start_time") >= instant(s)
     aggs = [F.count_if(cur).alias("_n_cur")]
     for c in SUM_COLUMNS:
@@ -103,9 +107,9 @@ def _two_period_sums(windows: DataFrame, start, end, city=None) -> DataFrame:
             .where(F.col("_n_cur") > 0).drop("_n_cur"))
 
 
-def compare_periods(windows: DataFrame, start, end, city=None) -> DataFrame:
+def compare_periods(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
     """Each checkpoint's six counters for the range and for the range before."""
-    sums = _two_period_sums(windows, start, end, city)
+    sums = _two_period_sums(windows, start, end, city, upserted)
     return sums.select("city", "checkpoint", *COUNTER_COLUMNS,
                        *[f"prev_{c}" for c in COUNTER_COLUMNS])
 
@@ -141,47 +145,45 @@ def admin_split(totals: DataFrame) -> DataFrame:
     return totals.select("city", "checkpoint", *admin_columns())
 
 
-def _point() -> Column:
-    """A series point; sorting puts the longest window of a start first."""
-    enter = F.coalesce(F.col("last_enter_state"), F.lit("Unknown"))
-    exit_ = F.coalesce(F.col("last_exit_state"), F.lit("Unknown"))
-    return F.struct(F.col("start_time"), (-F.col("unit_minutes")).alias("neg_unit"),
-                    enter.alias("enter_state"), exit_.alias("exit_state"))
+def series_points(current: DataFrame) -> DataFrame:
+    """One point per (city, checkpoint, start): states of the longest window there.
+
+    Among windows of equal length at one start, the most recently emitted
+    (then the greatest window id) supplies the states. Null states read
+    'Unknown'.
+    """
+    states = F.struct(F.coalesce(F.col("last_enter_state"), F.lit("Unknown")).alias("enter_state"),
+                      F.coalesce(F.col("last_exit_state"), F.lit("Unknown")).alias("exit_state"))
+    pick = F.struct("unit_minutes", "emitted_at", "window_id")
+    return (current.groupBy("city", "checkpoint", "start_time")
+            .agg(F.max_by(states, pick).alias("p"))
+            .select("city", "checkpoint", "start_time",
+                    F.col("p.enter_state").alias("enter_state"),
+                    F.col("p.exit_state").alias("exit_state")))
 
 
-def state_time_series(windows: DataFrame, start, end, city=None) -> DataFrame:
-    """Per (city, checkpoint, start): states of the longest window there, Unknown for null."""
-    pts = (_range_windows(windows, start, end, city)
-           .groupBy("city", "checkpoint", "start_time")
-           .agg(F.min(_point()).alias("p")))
-    return pts.select("city", "checkpoint", "start_time",
-                      F.col("p.enter_state").alias("enter_state"),
-                      F.col("p.exit_state").alias("exit_state"))
+def state_time_series(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
+    """Per (city, checkpoint, start): last states of the longest window, Unknown for null."""
+    return series_points(_range_windows(windows, start, end, city, upserted))
 
 
-def series_from_points(points: Column) -> Column:
-    """Sorted points -> one point per start (longest unit first), as series structs."""
-    ordered = F.array_sort(points)
-    # keep an element when it is the first or its start differs from the
-    # previous element's (element_at is 1-based, so index i is the previous)
-    firsts = F.filter(ordered, lambda x, i: F.when(i == 0, F.lit(True)).otherwise(
-        F.element_at(ordered, F.greatest(i, F.lit(1))).getField("start_time")
-        != x.getField("start_time")))
-    return F.transform(firsts, lambda x: F.struct(
-        x.getField("start_time").alias("start_time"),
-        x.getField("enter_state").alias("enter_state"),
-        x.getField("exit_state").alias("exit_state")))
+def nested_series(points: DataFrame) -> DataFrame:
+    """Per (city, checkpoint): the points as one array ascending by start.
 
+    A series holds at most one point per window start of the range, so its
+    length is bounded by the range length, not by the data volume.
+    """
+    point = F.struct("start_time", "enter_state", "exit_state")
+    return points.groupBy("city", "checkpoint").agg(F.sort_array(F.collect_list(point)).alias("series"))
 
-def nest_time_series(windows: DataFrame, start, end, city=None) -> DataFrame:
+
+def nest_time_series(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
     """Weekly side totals with the ordered hourly state series as one array."""
-    grouped = (_range_windows(windows, start, end, city)
-               .groupBy("city", "checkpoint")
-               .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
-                    F.collect_list(_point()).alias("_points")))
-    return _with_side_totals(grouped).select(
-        "city", "checkpoint", "total_enter", "total_exit",
-        series_from_points(F.col("_points")).alias("series"))
+    cur = _range_windows(windows, start, end, city, upserted)
+    totals = _with_side_totals(cur.groupBy("city", "checkpoint").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS]))
+    return (totals.join(nested_series(series_points(cur)), ["city", "checkpoint"])
+            .select("city", "checkpoint", "total_enter", "total_exit", "series"))
 
 
 ANALYSIS_COLUMNS = ["city", "checkpoint", *COUNTER_COLUMNS, "total_count", "total_enter",
@@ -190,29 +192,27 @@ ANALYSIS_COLUMNS = ["city", "checkpoint", *COUNTER_COLUMNS, "total_count", "tota
                     *[f"{c}_trend" for c in COUNTER_COLUMNS], "series"]
 
 
-def checkpoint_analysis(windows: DataFrame, start, end, city=None) -> DataFrame:
-    """The weekly analysis per checkpoint, from one scan and one aggregate.
+def checkpoint_analysis(windows: DataFrame, start, end, city=None, upserted: bool = False) -> DataFrame:
+    """The weekly analysis per checkpoint against the previous range of equal length.
 
-    Current and previous sums, and the series points (at most one per
-    window of the range, so bounded by the range length), are gathered in
-    a single group-by on (city, checkpoint).
+    Current and previous sums come from one scan and one conditional
+    aggregate; the series is built from the current range's points and
+    joined on (city, checkpoint).
     """
     s, e = _as_datetime(start), _as_datetime(end)
     prev_start = s - (e - s)
-    both = _range_windows(windows, prev_start, e, city)
+    both = _range_windows(windows, prev_start, e, city, upserted)
     cur = F.col("start_time") >= instant(s)
-    aggs = [F.count_if(cur).alias("_n_cur"),
-            F.collect_list(F.when(cur, _point())).alias("_points")]
+    aggs = [F.count_if(cur).alias("_n_cur")]
     for c in SUM_COLUMNS:
         aggs.append(F.coalesce(F.sum(F.when(cur, F.col(c))), F.lit(0)).cast("bigint").alias(c))
         aggs.append(F.coalesce(F.sum(F.when(~cur, F.col(c))), F.lit(0)).cast("bigint").alias(f"prev_{c}"))
-    grouped = (both.groupBy("city", "checkpoint").agg(*aggs)
-               .where(F.col("_n_cur") > 0))
-    with_totals = _with_side_totals(grouped)
+    grouped = both.groupBy("city", "checkpoint").agg(*aggs).where(F.col("_n_cur") > 0)
+    series = nested_series(series_points(both.where(cur)))
+    with_totals = _with_side_totals(grouped).join(series, ["city", "checkpoint"])
     return with_totals.select(
         "city", "checkpoint", *COUNTER_COLUMNS, "total_count", "total_enter", "total_exit",
-        *admin_columns(), *pct_columns(), *trend_columns(),
-        series_from_points(F.col("_points")).alias("series"))
+        *admin_columns(), *pct_columns(), *trend_columns(), "series")
 
 
 def trend_verdicts(analysis: DataFrame) -> DataFrame:
