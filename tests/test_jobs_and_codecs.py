@@ -71,7 +71,7 @@ def test_message_records_round_trip(spark):
     msgs = _msgs(spark, rows)
     encoded = records.encode_messages(msgs)
     assert {r.record_key for r in encoded.collect()} == {"g1"}
-    decoded = encoded.select(*records.decode_message_payload(F.col("value")))
+    decoded = records.decode_message_frame(encoded)
     assert spark_rows(decoded.select(*records.MESSAGE_COLUMNS)) == spark_rows(msgs.select(*records.MESSAGE_COLUMNS))
 
 
@@ -83,7 +83,7 @@ def test_python_literal_and_json_decode_alike(spark):
                ' "isAdmin": true, "isReply": false, "messageId": 7}')
     broken = "{'group': 'g1', 'sentTime': '2024-01-01T08:00:00+00:00', 'text': 'cut"
     df = spark.createDataFrame([(literal,), (as_json,), (broken,)], "value string")
-    out = df.select(*records.decode_message_payload(F.col("value"))).collect()
+    out = records.decode_message_frame(df).collect()
     assert out[0] == out[1]
     assert out[0].text == "it's   \"q\" \n end" and out[0].is_admin is True and out[0].message_id == 7
     assert all(v is None for v in out[2])

@@ -157,8 +157,7 @@ def bloom_dedup_messages(spark, tables_dir, false_positive_rate: float = 0.01):
     """Complete inbound messages passed through a bounded-memory first-seen filter."""
     from waypulse.operators import dedup
     raw = records.topic_records(_t(spark, tables_dir, "raw_records"), records.MESSAGE_TOPIC)
-    decoded = records.drop_incomplete(raw.select(
-        "record_time", "record_offset", *records.decode_message_payload(F.col("value"))))
+    decoded = records.drop_incomplete(records.decode_message_frame(raw, keep=["record_time"]))
     return dedup.bloom_first_seen(decoded, dedup.estimated_keys(decoded), false_positive_rate)
 
 

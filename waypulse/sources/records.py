@@ -75,21 +75,31 @@ def _long_value(token: Column) -> Column:
     return F.when(token.rlike(r"^-?\d+$"), token.try_cast("bigint"))
 
 
-def decode_message_payload(value: Column) -> list[Column]:
-    """Six typed message columns from a payload; all null when it does not parse."""
-    text = F.when(value.isNotNull(), value.cast("string"))
-    ok = text.rlike(WHOLE_OBJECT)
-    pairs = _pairs(text)
-    tok = {name: _field_token(pairs, name)
-           for name in ("group", "sentTime", "text", "isAdmin", "isReply", "messageId")}
-    return [
-        F.when(ok, _string_value(tok["group"])).alias("group_name"),
-        F.when(ok, parse_iso_instant(_string_value(tok["sentTime"]))).alias("sent_time"),
-        F.when(ok, _string_value(tok["text"])).alias("text"),
-        F.when(ok, _bool_value(tok["isAdmin"])).alias("is_admin"),
-        F.when(ok, _bool_value(tok["isReply"])).alias("is_reply"),
-        F.when(ok, _long_value(tok["messageId"])).alias("message_id"),
-    ]
+FIELD_TOKENS = ("group", "sentTime", "text", "isAdmin", "isReply", "messageId")
+
+
+def decode_message_frame(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Add the six typed message columns decoded from ``value_col``.
+
+    Three projections: the payload is tokenised once, the field tokens are
+    picked once, and only then decoded. (Folding them into one expression
+    would re-run the tokeniser for every field.)
+    """
+    keep = list(keep or [])
+    text = F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("string"))
+    tokenised = df.select(*keep, text.rlike(WHOLE_OBJECT).alias("_ok"), _pairs(text).alias("_pairs"))
+    tokens = tokenised.select(*keep, "_ok", *[_field_token(F.col("_pairs"), name).alias(f"_t_{name}")
+                                              for name in FIELD_TOKENS])
+    ok = F.col("_ok")
+    return tokens.select(
+        *keep,
+        F.when(ok, _string_value(F.col("_t_group"))).alias("group_name"),
+        F.when(ok, parse_iso_instant(_string_value(F.col("_t_sentTime")))).alias("sent_time"),
+        F.when(ok, _string_value(F.col("_t_text"))).alias("text"),
+        F.when(ok, _bool_value(F.col("_t_isAdmin"))).alias("is_admin"),
+        F.when(ok, _bool_value(F.col("_t_isReply"))).alias("is_reply"),
+        F.when(ok, _long_value(F.col("_t_messageId"))).alias("message_id"),
+    )
 
 
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
@@ -98,8 +108,8 @@ def topic_records(records: DataFrame, topic: str) -> DataFrame:
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """One typed row per record of the inbound message topic."""
-    return topic_records(records, MESSAGE_TOPIC).select(
-        "topic_partition", "record_offset", *decode_message_payload(F.col("value")))
+    return decode_message_frame(topic_records(records, MESSAGE_TOPIC),
+                                keep=["topic_partition", "record_offset"])
 
 
 def drop_incomplete(decoded: DataFrame) -> DataFrame:
