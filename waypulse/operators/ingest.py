@@ -61,16 +61,15 @@ def chosen_copies(chat: DataFrame) -> DataFrame:
 def attach_reply_context(copies: DataFrame) -> DataFrame:
     """Rewrite a reply as 'parent => reply' using its parent in the same group.
 
-    One level only. ``copies`` holds one row per key. The parent side is
-    keyed exactly like the aggregate that produced it, so only the reply
-    side is re-shuffled for the join.
+    One level only. ``copies`` holds one row per key. The join key is a
+    struct of (group, id) so that both join sides stay the same plan over
+    ``copies``: the per-key aggregate then runs, and shuffles, only once and
+    the parent side reuses its output partitioned by that key.
     """
     parents = copies.where(has_text(F.col("text"))).select(
-        F.col("group_name").alias("_pg"), F.col("message_id").alias("_pid"),
-        F.col("text").alias("_ptext"))
+        F.struct("group_name", "message_id").alias("_pkey"), F.col("text").alias("_ptext"))
     joined = copies.join(
-        parents,
-        (F.col("group_name") == F.col("_pg")) & (F.col("reply_to_id") == F.col("_pid")),
+        parents, F.struct("group_name", F.col("reply_to_id").alias("message_id")) == F.col("_pkey"),
         "left")
     text = F.when(F.col("_ptext").isNotNull(),
                   F.concat(F.col("_ptext"), F.lit(" => "), F.coalesce(F.col("text"), F.lit(""))))
