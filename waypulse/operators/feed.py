@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,26 @@ from waypulse.operators.ranking import rank_newest_first
 ARCHIVE_COLUMNS = ["doc_id", "message_id", "group_name", "sent_time", "text", "is_admin", "is_reply"]
 
 
+def _date_text_bounds(start, end) -> tuple[str, str]:
+    """Date-prefix bounds enclosing every ISO string of an instant in the range.
+
+    A stored string's local date is within one day of its UTC date (offsets
+    are under 24 hours), so strings outside these bounds cannot be in range.
+    """
+    s = datetime.fromisoformat(str(start).replace("Z", "+00:00")) if not isinstance(start, datetime) else start
+    e = datetime.fromisoformat(str(end).replace("Z", "+00:00")) if not isinstance(end, datetime) else end
+    return (s - timedelta(days=1)).strftime("%Y-%m-%d"), (e + timedelta(days=2)).strftime("%Y-%m-%d")
+
+
 def scan_messages(archive: DataFrame, start, end) -> DataFrame:
-    """Archived documents whose stored time string parses into ``[start, end)``."""
-    parsed = archive.withColumn("sent_time", parse_iso_instant(F.col("sent_time")))
+    """Archived documents whose stored time string parses into ``[start, end)``.
+
+    A plain string comparison on the stored text comes first so the range
+    reaches the Parquet row-group statistics; the strict parse decides.
+    """
+    lo, hi = _date_text_bounds(start, end)
+    candidates = archive.where((F.col("sent_time") >= F.lit(lo)) & (F.col("sent_time") < F.lit(hi)))
+    parsed = candidates.withColumn("sent_time", parse_iso_instant(F.col("sent_time")))
     return parsed.where((F.col("sent_time") >= instant(start)) & (F.col("sent_time") < instant(end))) \
         .select(*ARCHIVE_COLUMNS)
 

@@ -29,8 +29,13 @@ WINDOW_TABLE_COLUMNS = ["window_id", "start_time", "unit_minutes", "checkpoint",
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per ``report_id`` (copies of a report id are identical)."""
-    return reports.dropDuplicates(["report_id"])
+    """One row per ``report_id``.
+
+    Rows sharing a report id are exact copies, so a plain ``distinct`` is
+    the same as de-duplicating on the id, and it plans as a hash aggregate on
+    the grouping keys (map-side combine, no sort).
+    """
+    return reports.distinct()
 
 
 def is_enter(direction: Column) -> Column:
