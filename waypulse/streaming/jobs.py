@@ -60,7 +60,7 @@ def dedup_messages_stream(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataF
     return (decoded_messages(raw)
             .withWatermark("sent_time", horizon)
             .dropDuplicatesWithinWatermark(["group_name", "message_id"])
-            .select(*records.MESSAGE_COLUMNS))
+            .select("group_name", "message_id", "sent_time", "text", "is_admin", "is_reply"))
 
 
 def start_dedup_messages(spark: SparkSession, source: str, sink: str, checkpoint: str,
