@@ -95,3 +95,43 @@ def test_report_records_round_trip(spark, small_dir):
     decoded = encoded.select(*records.decode_report_payload(F.col("value")))
     cols = ["group_name", "sent_time", "is_admin", "checkpoint", "city", "status", "direction", "message_id", "pos"]
     assert spark_rows(decoded.select(*cols)) == spark_rows(reports.select(*cols))
+
+
+def test_extraction_and_message_jobs_write_and_publish(spark, scratch, small_dir):
+    from waypulse.lexicon import load_lexicon
+    from waypulse.plans import catalog
+    msgs = catalog.messages(spark, small_dir)
+    jobs.write_messages(msgs, os.path.join(scratch, "messages"), os.path.join(scratch, "raw-topic"))
+    stored = spark.read.parquet(os.path.join(scratch, "messages"))
+    topic = spark.read.parquet(os.path.join(scratch, "raw-topic"))
+    assert stored.count() == topic.count() == msgs.count()
+    assert topic.where(F.col("record_key").isNull()).count() == 0
+    lex = load_lexicon(spark, small_dir)
+    jobs.run_extraction(stored, lex, os.path.join(scratch, "reports"), os.path.join(scratch, "report-topic"))
+    reports = spark.read.parquet(os.path.join(scratch, "reports"))
+    rtopic = spark.read.parquet(os.path.join(scratch, "report-topic"))
+    assert reports.count() == rtopic.count() > 0
+    decoded = rtopic.select(*records.decode_report_payload(F.col("value")))
+    cols = ["group_name", "sent_time", "is_admin", "checkpoint", "city", "status", "direction", "message_id", "pos"]
+    assert spark_rows(decoded.select(*cols)) == spark_rows(reports.select(*cols))
+
+
+def test_backfill_publishes_complete_hours_first(spark, scratch, small_dir):
+    from waypulse.plans import catalog
+    batches = catalog.backfill_history(spark, small_dir)
+    path = os.path.join(scratch, "backfill-topic")
+    jobs.publish_backfill(batches, path)
+    out = spark.read.parquet(path)
+    assert out.count() == batches.count()
+    keys = {r.record_key for r in out.collect()}
+    assert all(k.endswith(":00:00+00:00") for k in keys)
+
+
+def test_poll_archives_once_and_publishes(spark, scratch, small_dir):
+    from waypulse.plans import catalog
+    polled = catalog.poll_new_messages(spark, small_dir)
+    archive, topic = os.path.join(scratch, "archive"), os.path.join(scratch, "poll-topic")
+    assert jobs.run_poll(polled, archive, topic, batch_id="poll-1")
+    assert not jobs.run_poll(polled, archive, topic, batch_id="poll-1")
+    assert spark.read.parquet(archive).count() == polled.count()
+    assert spark.read.parquet(topic).count() == polled.count()

@@ -28,20 +28,20 @@ def _as_datetime(value) -> datetime:
     return datetime.fromisoformat(str(value).replace("Z", "+00:00"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this job created in the same run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -74,10 +74,10 @@ def archive_batch(messages: DataFrame, archive_path: str, batch_id: int | str) -
     """
     spark = messages.sparkSession
     marker = f"{archive_path.rstrip('/')}/_committed_batches/batch={batch_id}"
-    if _path_exists(spark, marker):
+    if path_exists(spark, marker):
         return False
     rows = messages.withColumn("sent_date", utc_date(F.col("sent_time")))
-    if _path_exists(spark, archive_path) and _path_exists(spark, f"{archive_path}/_SUCCESS"):
+    if path_exists(spark, archive_path) and path_exists(spark, f"{archive_path}/_SUCCESS"):
         dates = [r[0] for r in rows.select("sent_date").distinct().collect()]
         existing = (spark.read.parquet(archive_path)
                     .where(F.col("sent_date").isin(dates))
@@ -91,7 +91,7 @@ def archive_batch(messages: DataFrame, archive_path: str, batch_id: int | str) -
     rows.write.mode("append").partitionBy("sent_date").parquet(archive_path)
     spark.createDataFrame([(str(batch_id),)], "batch string").write.mode("overwrite").parquet(marker)
     if staged:
-        _delete_own_folder(spark, staged)
+        delete_own_folder(spark, staged)
     return True
 
 
@@ -107,7 +107,7 @@ def upsert_window_batch(batch: DataFrame, target_path: str, work_dir: str) -> No
     spark = batch.sparkSession
     batch = batch.select(*analysis.WINDOW_VALUE_COLUMNS)
     merged_input = batch
-    if _path_exists(spark, target_path):
+    if path_exists(spark, target_path):
         dates = [r[0] for r in batch.select(utc_date(F.col("start_time"))).distinct().collect()]
         current = (spark.read.parquet(target_path).where(F.col("start_date").isin(dates))
                    .select(*analysis.WINDOW_VALUE_COLUMNS))
@@ -116,8 +116,8 @@ def upsert_window_batch(batch: DataFrame, target_path: str, work_dir: str) -> No
         "start_date", utc_date(F.col("start_time")))
     staged = f"{work_dir.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staged)
-    _overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
-    _delete_own_folder(spark, staged)
+    overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
+    delete_own_folder(spark, staged)
 
 
 def upsert_in_batches(windows: DataFrame, target_path: str, work_dir: str, batch_col: str = "emitted_at",
@@ -136,7 +136,7 @@ def rebuild_checkpoint_windows(reports: DataFrame, target_path: str) -> None:
     """Recompute hourly windows from all reports and replace the touched date partitions."""
     table = rollups.checkpoint_windows(reports).withColumn(
         "emitted_at", F.current_timestamp()).withColumn("start_date", utc_date(F.col("start_time")))
-    _overwrite_partitions(table, target_path, "start_date")
+    overwrite_partitions(table, target_path, "start_date")
 
 
 # ---- extraction ------------------------------------------------------------
@@ -187,5 +187,5 @@ def run_poll(polled: DataFrame, archive_path: str, topic_path: str, batch_id) ->
     added = archive_batch(staged, archive_path, batch_id)
     if added:
         publish(records.encode_messages(staged), topic_path, records.MESSAGE_TOPIC)
-    _delete_own_folder(spark, staged_path)
+    delete_own_folder(spark, staged_path)
     return added

@@ -172,7 +172,7 @@ def wide_upsert_sink(target_path: str, work_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.withColumn("_batch", F.lit(batch_id)).withColumn("start_date", utc_date(F.col("start_time")))
-        if jobs._path_exists(spark, target_path):
+        if jobs.path_exists(spark, target_path):
             dates = [r[0] for r in batch.select("start_date").distinct().collect()]
             old = spark.read.parquet(target_path).where(F.col("start_date").isin(dates))
             merged_input = old.unionByName(batch)
@@ -183,8 +183,8 @@ def wide_upsert_sink(target_path: str, work_dir: str):
         merged = latest.select("window_id", "v.*")
         staged = f"{work_dir.rstrip('/')}/wide-{batch_id}-{spark.sparkContext.applicationId}"
         merged.write.mode("overwrite").parquet(staged)
-        jobs._overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
-        jobs._delete_own_folder(spark, staged)
+        jobs.overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
+        jobs.delete_own_folder(spark, staged)
     return write
 
 
@@ -222,7 +222,7 @@ def start_late_data_counts(spark: SparkSession, source: str, target: str, checkp
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.sparkSession
         stamped = batch.withColumn("_batch", F.lit(batch_id))
-        if jobs._path_exists(b, target):
+        if jobs.path_exists(b, target):
             merged_input = b.read.parquet(target).unionByName(stamped)
         else:
             merged_input = stamped
@@ -232,7 +232,7 @@ def start_late_data_counts(spark: SparkSession, source: str, target: str, checkp
         staged = f"{work_dir.rstrip('/')}/late-{batch_id}-{b.sparkContext.applicationId}"
         merged.write.mode("overwrite").parquet(staged)
         b.read.parquet(staged).write.mode("overwrite").parquet(target)
-        jobs._delete_own_folder(b, staged)
+        jobs.delete_own_folder(b, staged)
 
     stream = report_file_stream(spark, source, max_files_per_trigger)
     q = trigger.apply(late_data_counts(stream).writeStream.outputMode("update")
