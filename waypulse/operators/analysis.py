@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypulse.functions.metrics import round_half_up, share_pct, state_score, trend_pct, verdict
@@ -228,6 +228,23 @@ def trend_verdicts(analysis: DataFrame) -> DataFrame:
                        verdict(F.col("state"), F.col("trend")).alias("verdict"))
 
 
+def rank_by_coverage(analysis: DataFrame) -> DataFrame:
+    """Rank each city's analysed checkpoints by series length, most points first.
+
+    The window runs per city over one row per checkpoint, a lexicon-sized set.
+    """
+    w = Window.partitionBy("city").orderBy(F.col("points").desc(), F.col("checkpoint").asc())
+    return (analysis.select("city", "checkpoint", F.size("series").cast("bigint").alias("points"))
+            .withColumn("rank", F.row_number().over(w).cast("int")))
+
+
+def analysis_board(analysis: DataFrame) -> DataFrame:
+    """Per (city, checkpoint, state, side): coverage rank, rounded values and verdict."""
+    return trend_verdicts(analysis).join(rank_by_coverage(analysis), ["city", "checkpoint"]).select(
+        "city", "checkpoint", "state", "side", "rank", "points",
+        "pct_rounded", "trend_rounded", "verdict")
+
+
 def state_scores(series: DataFrame) -> DataFrame:
     return series.select("city", "checkpoint", "start_time",
                          state_score(F.col("enter_state"), "Enter").alias("enter_score"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.lexicon import load_lexicon
-from waypulse.operators import analysis, extract, feed, ingest, overview, predict, rollups, status
+from waypulse.operators import analysis, dedup, extract, feed, ingest, overview, predict, rollups, status
+from waypulse.plans import jobs
 from waypulse.sources import records
 from waypulse.sources.tables import read_table
 
@@ -93,7 +94,6 @@ def completed_hours(spark, tables_dir):
 
 def backfill_history(spark, tables_dir, as_of: str = AS_OF, days: int = 7):
     """Counted-group messages of the trailing days, keyed by hour, with the release gate."""
-    from waypulse.plans import jobs
     lex = load_lexicon(spark, tables_dir)
     return jobs.backfill_batches(messages(spark, tables_dir), lex.groups, as_of, days)
 
@@ -155,7 +155,6 @@ def decode_reports(spark, tables_dir):
 
 def bloom_dedup_messages(spark, tables_dir, false_positive_rate: float = 0.01):
     """Complete inbound messages passed through a bounded-memory first-seen filter."""
-    from waypulse.operators import dedup
     raw = records.topic_records(_t(spark, tables_dir, "raw_records"), records.MESSAGE_TOPIC)
     decoded = records.drop_incomplete(records.decode_message_frame(raw, keep=["record_time"]))
     return dedup.bloom_first_seen(decoded, dedup.estimated_keys(decoded), false_positive_rate)
@@ -248,25 +247,12 @@ def trend_verdicts(spark, tables_dir, start=WEEK_START, end=WEEK_END):
 
 
 def rank_by_coverage(spark, tables_dir, start=WEEK_START, end=WEEK_END):
-    """Analysed checkpoints of each city ranked by series length (a few dozen per city)."""
-    from pyspark.sql import Window
-    a = checkpoint_analysis(spark, tables_dir, start, end)
-    w = Window.partitionBy("city").orderBy(F.col("points").desc(), F.col("checkpoint").asc())
-    return (a.select("city", "checkpoint", F.size("series").cast("bigint").alias("points"))
-            .withColumn("rank", F.row_number().over(w).cast("int")))
+    return analysis.rank_by_coverage(checkpoint_analysis(spark, tables_dir, start, end))
 
 
 def analysis_board(spark, tables_dir, start=WEEK_START, end=WEEK_END):
     """Weekly analysis page: per checkpoint, state and side, with coverage rank."""
-    from pyspark.sql import Window
-    a = checkpoint_analysis(spark, tables_dir, start, end)
-    w = Window.partitionBy("city").orderBy(F.col("points").desc(), F.col("checkpoint").asc())
-    ranks = (a.select("city", "checkpoint", F.size("series").cast("bigint").alias("points"))
-             .withColumn("rank", F.row_number().over(w).cast("int")))
-    verdicts = analysis.trend_verdicts(a)
-    return verdicts.join(ranks, ["city", "checkpoint"]).select(
-        "city", "checkpoint", "state", "side", "rank", "points",
-        "pct_rounded", "trend_rounded", "verdict")
+    return analysis.analysis_board(checkpoint_analysis(spark, tables_dir, start, end))
 
 
 # ---- status ---------------------------------------------------------------
