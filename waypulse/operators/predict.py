@@ -4,7 +4,8 @@ Features are four cyclical time features followed by a one-hot code of the
 checkpoint. Training pre-aggregates the report history to one weighted row
 per (checkpoint, weekday, hour, label), so the fit works on a table bounded
 by the lexicon and the calendar however long the history grows. The model is
-a soft-voting ensemble (equal weights) of MLlib classifiers.
+a soft-voting ensemble (equal weights) of smoothed cell rates and MLlib
+boosted trees.
 """
 
 from __future__ import annotations
@@ -12,10 +13,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
-    RandomForestClassificationModel, RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,54 +127,130 @@ def training_rows(reports: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return cyc.select(array_to_vector(feature_array(F.col("idx"))).alias("features"), "label", "weight")
 
 
-MEMBERS = ("logistic", "forest", "boosted")
-_LOADERS = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel,
-            "boosted": GBTClassificationModel}
+SMOOTHING = 5.0
+
+
+def decode_cells(df: DataFrame, features: str = "features") -> DataFrame:
+    """Recover (checkpoint index, weekday, hour) from a feature vector column.
+
+    The cyclical pairs are inverted with ``atan2``; the one-hot part gives the
+    index (null for an unseen name). Adds ``_i``, ``_d``, ``_h``.
+    """
+    arr = vector_to_array(F.col(features))
+    hour = F.pmod(F.round(F.atan2(arr[0], arr[1]) * 24 / (2 * math.pi)), F.lit(24.0)).cast("int")
+    day = F.pmod(F.round(F.atan2(arr[2], arr[3]) * 7 / (2 * math.pi)), F.lit(7.0)).cast("int")
+    pos = F.array_position(F.slice(arr, 5, 1 << 30), F.lit(1.0)).cast("int")
+    return df.withColumn("_h", hour).withColumn("_d", day) \
+        .withColumn("_i", F.when(pos > 0, pos - 1).cast("int"))
+
+
+def with_time_parts(df: DataFrame, features: str = "features") -> DataFrame:
+    """Append the recovered hour and weekday to the vector, so trees can split on them."""
+    arr = vector_to_array(F.col(features))
+    hour = F.pmod(F.round(F.atan2(arr[0], arr[1]) * 24 / (2 * math.pi)), F.lit(24.0))
+    day = F.pmod(F.round(F.atan2(arr[2], arr[3]) * 7 / (2 * math.pi)), F.lit(7.0))
+    return df.withColumn(features, array_to_vector(F.concat(arr, F.array(hour, day))))
+
+
+class CellRateModel:
+    """Traffic rate per (checkpoint, weekday, hour) cell, smoothed toward coarser pools.
+
+    A cell's rate is pulled toward the rate of the same checkpoint and hour on
+    the same kind of day (weekday or weekend), which is pulled toward the
+    checkpoint's overall rate, which is pulled toward the global rate; each
+    step adds ``SMOOTHING`` pseudo-reports. All tables are keyed by lexicon
+    and calendar cells, so they stay small however long the history is.
+    """
+
+    def __init__(self, global_rate: float, checkpoint_rates: DataFrame, pooled_rates: DataFrame,
+                 cells: DataFrame):
+        self.global_rate = global_rate
+        self.checkpoint_rates = checkpoint_rates
+        self.pooled_rates = pooled_rates
+        self.cells = cells
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> "CellRateModel":
+        rows = decode_cells(training).withColumn("_wk", F.col("_d") < 5) \
+            .withColumn("_t", F.col("label") * F.col("weight"))
+        totals = rows.agg(F.sum("_t").alias("t"), F.sum("weight").alias("n")).first()
+        g = float(totals["t"] / totals["n"]) if totals["n"] else 0.0
+        m = F.lit(SMOOTHING)
+        cp = rows.groupBy("_i").agg(F.sum("_t").alias("t"), F.sum("weight").alias("n")) \
+            .select("_i", ((F.col("t") + m * g) / (F.col("n") + m)).alias("pc"))
+        pooled = rows.groupBy("_i", "_wk", "_h").agg(F.sum("_t").alias("t"), F.sum("weight").alias("n")) \
+            .join(cp, "_i").select("_i", "_wk", "_h", ((F.col("t") + m * F.col("pc")) / (F.col("n") + m)).alias("pw"))
+        cells = rows.groupBy("_i", "_d", "_h").agg(F.sum("_t").alias("tc"), F.sum("weight").alias("nc"))
+        return cls(g, cp.cache(), pooled.cache(), cells.cache())
+
+    def p_traffic(self, df: DataFrame) -> DataFrame:
+        """Add ``_p_cells`` to rows holding a ``features`` vector."""
+        cells = decode_cells(df).withColumn("_wk", F.col("_d") < 5)
+        joined = (cells.join(self.checkpoint_rates, "_i", "left")
+                  .join(self.pooled_rates, ["_i", "_wk", "_h"], "left")
+                  .join(self.cells, ["_i", "_d", "_h"], "left"))
+        prior = F.coalesce(F.col("pw"), F.col("pc"), F.lit(self.global_rate))
+        p = (F.coalesce(F.col("tc"), F.lit(0.0)) + F.lit(SMOOTHING) * prior) / \
+            (F.coalesce(F.col("nc"), F.lit(0.0)) + F.lit(SMOOTHING))
+        return joined.withColumn("_p_cells", p).drop("_i", "_d", "_h", "_wk", "pc", "pw", "tc", "nc")
+
+    def save(self, path: str) -> None:
+        self.checkpoint_rates.write.mode("overwrite").parquet(f"{path}/checkpoint_rates")
+        self.pooled_rates.write.mode("overwrite").parquet(f"{path}/pooled_rates")
+        self.cells.write.mode("overwrite").parquet(f"{path}/cells")
+        _write_text(path, "global_rate", repr(self.global_rate))
+
+    @classmethod
+    def load(cls, path: str) -> "CellRateModel":
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        return cls(float(_read_text(path, "global_rate")),
+                   spark.read.parquet(f"{path}/checkpoint_rates"),
+                   spark.read.parquet(f"{path}/pooled_rates"), spark.read.parquet(f"{path}/cells"))
 
 
 class StatusModel:
-    """Soft-voting ensemble of MLlib classifiers over the shared feature vector."""
+    """Soft vote (equal weights) of the smoothed cell rates and boosted trees.
+
+    Both members read the same feature vector; the trees get the recovered
+    hour and weekday appended so that a weekday-morning window is a couple
+    of splits rather than a region of sine/cosine space.
+    """
 
-    def __init__(self, members: dict, vocabulary_size: int):
-        self.members = members
+    def __init__(self, cells: CellRateModel, boosted: GBTClassificationModel, vocabulary_size: int):
+        self.cells = cells
+        self.boosted = boosted
         self.vocabulary_size = vocabulary_size
 
     @classmethod
     def fit(cls, training: DataFrame, vocabulary_size: int, seed: int = 7) -> "StatusModel":
-        estimators = {
-            "logistic": LogisticRegression(maxIter=100, regParam=0.0, weightCol="weight"),
-            "forest": RandomForestClassifier(numTrees=60, maxDepth=10, seed=seed, weightCol="weight"),
-            "boosted": GBTClassifier(maxIter=40, maxDepth=5, seed=seed, weightCol="weight"),
-        }
-        return cls({name: est.fit(training) for name, est in estimators.items()}, vocabulary_size)
+        cells = CellRateModel.fit(training)
+        boosted = GBTClassifier(maxIter=40, maxDepth=5, seed=seed, weightCol="weight") \
+            .fit(with_time_parts(training))
+        return cls(cells, boosted, vocabulary_size)
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Add p_open and p_traffic (mean of member probabilities) to ``features`` rows."""
-        out = vectors
-        names = []
-        for name in MEMBERS:
-            model = self.members[name]
-            col = f"_p_{name}"
-            out = model.setProbabilityCol(col).setPredictionCol(f"_pred_{name}") \
-                .setRawPredictionCol(f"_raw_{name}").transform(out)
-            out = out.withColumn(col, vector_to_array(F.col(col))[1]) \
-                .drop(f"_pred_{name}", f"_raw_{name}")
-            names.append(col)
-        p_traffic = sum((F.col(c) for c in names[1:]), F.col(names[0])) / F.lit(float(len(names)))
-        return out.withColumn("p_traffic", p_traffic).withColumn("p_open", F.lit(1.0) - F.col("p_traffic")) \
-            .drop(*names)
+        out = self.cells.p_traffic(vectors)
+        trees = self.boosted.setProbabilityCol("_p_trees").setPredictionCol("_pred_trees") \
+            .setRawPredictionCol("_raw_trees").transform(with_time_parts(out))
+        trees = trees.withColumn("_p_trees", vector_to_array(F.col("_p_trees"))[1]) \
+            .drop("_pred_trees", "_raw_trees")
+        p_traffic = (F.col("_p_cells") + F.col("_p_trees")) / F.lit(2.0)
+        return (trees.withColumn("p_traffic", p_traffic)
+                .withColumn("p_open", F.lit(1.0) - F.col("p_traffic"))
+                .drop("_p_cells", "_p_trees"))
 
     def save(self, path: str) -> None:
-        for name, model in self.members.items():
-            model.write().overwrite().save(f"{path}/{name}")
-        meta = json.dumps({"vocabulary_size": self.vocabulary_size, "members": list(self.members)})
-        _write_text(path, "meta.json", meta)
+        self.cells.save(f"{path}/cells")
+        self.boosted.write().overwrite().save(f"{path}/boosted")
+        _write_text(path, "meta.json", json.dumps({"vocabulary_size": self.vocabulary_size}))
 
     @classmethod
     def load(cls, path: str) -> "StatusModel":
         meta = json.loads(_read_text(path, "meta.json"))
-        members = {name: _LOADERS[name].load(f"{path}/{name}") for name in meta["members"]}
-        return cls(members, meta["vocabulary_size"])
+        return cls(CellRateModel.load(f"{path}/cells"), GBTClassificationModel.load(f"{path}/boosted"),
+                   meta["vocabulary_size"])
 
 
 def _write_text(path: str, name: str, text: str) -> None:
