@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from waypulse.operators import predict
 

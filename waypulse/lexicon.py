@@ -125,13 +125,19 @@ def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFra
     )
 
 
-def load_lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
-    """Read the lexicon tables stored below ``base_dir``."""
-    return lexicon_from_frames(
-        read_table(spark, base_dir, "checkpoint_aliases"),
-        read_table(spark, base_dir, "city_checkpoints"),
-        read_table(spark, base_dir, "keywords"),
-    )
+_LOADED: dict[tuple[str, str], Lexicon] = {}
+
+
+def load_lexicon(spark: SparkSession, base_dir: str, refresh: bool = False) -> Lexicon:
+    """Read the lexicon tables stored below ``base_dir`` (once per application)."""
+    key = (spark.sparkContext.applicationId, base_dir)
+    if refresh or key not in _LOADED:
+        _LOADED[key] = lexicon_from_frames(
+            read_table(spark, base_dir, "checkpoint_aliases"),
+            read_table(spark, base_dir, "city_checkpoints"),
+            read_table(spark, base_dir, "keywords"),
+        )
+    return _LOADED[key]
 
 
 def city_lookup_frame(spark: SparkSession, lex: Lexicon) -> DataFrame:

@@ -19,9 +19,6 @@ from waypulse.lexicon import Lexicon
 from waypulse.operators import analysis, extract, ingest, rollups
 from waypulse.sources import records
 
-RECORD_COLUMNS = ["record_key", "value", "topic", "published_at"]
-
-
 def _as_datetime(value) -> datetime:
     if isinstance(value, datetime):
         return value
