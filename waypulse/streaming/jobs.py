@@ -168,6 +168,16 @@ def wide_counts_stream(reports: DataFrame, lex: Lexicon, delay: str = AGGREGATIO
                     F.col("w.start").alias("start_time"), "*").drop("w"))
 
 
+def read_wide_counts(spark: SparkSession, path: str, lex: Lexicon,
+                     minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The wide counter table in long form: (window_id, start, unit, dimension, value, n)."""
+    _, layout = rollups.member_count_aggs(lex)
+    wide = spark.read.parquet(path)
+    long = rollups.unpivot_members(wide, ["window_id", "start_time"], layout)
+    return long.select("window_id", "start_time", F.lit(minutes).cast("int").alias("unit_minutes"),
+                       "dimension", "value", "n")
+
+
 def wide_upsert_sink(target_path: str, work_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
