@@ -62,3 +62,25 @@ def test_lookup_city_takes_first_city_once(spark):
                                    "city string, checkpoint string, priority int")
     got = sorted(tuple(r) for r in extract.lookup_city(aliases, cities).collect())
     assert got == [("A", "Alpha"), ("B", "Mid"), ("C", None)]
+
+
+def test_alias_regex_is_leftmost_then_longest(spark):
+    import random
+    from pyspark.sql import functions as F
+    from waypulse.functions.text import longest_first_alternation
+    rnd = random.Random(5)
+    rows, expected = [], []
+    for i in range(200):
+        terms = sorted({"".join(rnd.choice("ab c.") for _ in range(rnd.randint(1, 4))) for _ in range(rnd.randint(1, 6))})
+        text = "".join(rnd.choice("ab c.") for _ in range(rnd.randint(0, 14)))
+        best = ""
+        for start in range(len(text)):
+            hits = [t for t in terms if text.startswith(t, start)]
+            if hits:
+                best = max(hits, key=len)
+                break
+        rows.append((i, text, longest_first_alternation(terms)))
+        expected.append(best)
+    df = spark.createDataFrame(rows, "i int, text string, pattern string")
+    got = [r[0] for r in df.orderBy("i").select(F.expr("regexp_extract(text, pattern, 1)")).collect()]
+    assert got == expected

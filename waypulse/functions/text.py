@@ -31,12 +31,28 @@ def escape_regex(term: str) -> str:
 def longest_first_alternation(terms: Iterable[str]) -> str:
     """One capture group matching any term; at a given start the longest wins.
 
-    Java tries alternatives left to right at each start position, so sorting
-    by length (then code point, for determinism) makes the leftmost match the
-    longest term starting there.
+    The terms are laid out as a trie: at every node the next character picks
+    at most one branch, and a term ending inside a longer one becomes a
+    greedy optional group, so the engine first tries to extend the match and
+    falls back to the shorter term. The leftmost match is therefore the
+    longest term starting there, and the cost per text position grows with
+    term length rather than with the number of terms.
     """
-    ordered = sorted({t for t in terms if t}, key=lambda t: (-len(t), t))
-    return "(" + "|".join(escape_regex(t) for t in ordered) + ")"
+    root: dict = {}
+    for term in {t for t in terms if t}:
+        node = root
+        for ch in term:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        branches = [escape_regex(ch) + emit(child) for ch, child in sorted(node.items()) if ch]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if "" in node else body
+
+    return "(" + emit(root) + ")"
 
 
 def contains_any(col: Column, terms: Sequence[str]) -> Column:
