@@ -84,3 +84,20 @@ def test_alias_regex_is_leftmost_then_longest(spark):
     df = spark.createDataFrame(rows, "i int, text string, pattern string")
     got = [r[0] for r in df.orderBy("i").select(F.expr("regexp_extract(text, pattern, 1)")).collect()]
     assert got == expected
+
+
+def test_join_matching_equals_compiled_matching(spark, data_root):
+    import os
+    from waypulse.lexicon import lexicon_from_frames
+    from waypulse.plans import catalog
+    from waypulse.sources.tables import read_table
+    from compare import spark_rows
+    tables = os.path.join(data_root, "odd")
+    aliases, cities, kw = (read_table(spark, tables, t) for t in ("checkpoint_aliases", "city_checkpoints", "keywords"))
+    compiled = lexicon_from_frames(aliases, cities, kw)
+    joined = lexicon_from_frames(aliases, cities, kw, compile_aliases=False)
+    assert not compiled.aliases_by_join and joined.aliases_by_join
+    msgs = catalog.messages(spark, tables)
+    a = extract.extract_reports(msgs, compiled)
+    b = extract.extract_reports(msgs, joined, aliases, cities)
+    assert spark_rows(a) == spark_rows(b)

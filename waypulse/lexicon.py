@@ -21,6 +21,14 @@ MAX_LEXICON_ROWS = 20_000
 
 DEFAULT_DIRECTION = "both"
 
+# Aliases shorter than this are always compiled into the pattern; longer ones
+# are matched by join when the alias table is too large to compile.
+SHORT_ALIAS = 3
+
+
+class LexiconTooLarge(ValueError):
+    """A lexicon table holds more rows than can be compiled into expressions."""
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -42,6 +50,9 @@ class Lexicon:
     feed_questions: tuple[str, ...]
     groups: tuple[str, ...]
     default_direction: str = field(default=DEFAULT_DIRECTION)
+    # True when only the short aliases are compiled and the rest are matched
+    # by joining with the alias table
+    aliases_by_join: bool = field(default=False)
 
     @property
     def cities(self) -> tuple[str, ...]:
@@ -59,7 +70,7 @@ class Lexicon:
 def _bounded_rows(df: DataFrame, what: str) -> list:
     rows = df.limit(MAX_LEXICON_ROWS + 1).collect()
     if len(rows) > MAX_LEXICON_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_LEXICON_ROWS} rows")
+        raise LexiconTooLarge(f"{what} holds more than {MAX_LEXICON_ROWS} rows")
     return rows
 
 
@@ -76,9 +87,24 @@ def _ordered_codes(rows, kind: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
     return tuple((code, tuple(words)) for code, (_, words) in ordered)
 
 
-def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFrame) -> Lexicon:
-    """Compile a lexicon from its three tables (any repeated rows collapse)."""
-    alias_rows = _bounded_rows(aliases.select("checkpoint", "alias").distinct(), "checkpoint_aliases")
+def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFrame,
+                        compile_aliases: bool | None = None) -> Lexicon:
+    """Compile a lexicon from its three tables (any repeated rows collapse).
+
+    With ``compile_aliases`` unset, aliases are compiled when the table fits
+    ``MAX_LEXICON_ROWS`` and matched by join otherwise; ``False`` forces the
+    join path (only short aliases are then compiled).
+    """
+    if compile_aliases is None:
+        try:
+            return lexicon_from_frames(aliases, cities, keywords, compile_aliases=True)
+        except LexiconTooLarge:
+            return lexicon_from_frames(aliases, cities, keywords, compile_aliases=False)
+    by_join = not compile_aliases
+    pairs = aliases.select("checkpoint", "alias").distinct()
+    if by_join:
+        pairs = pairs.where(F.length("alias") < SHORT_ALIAS)
+    alias_rows = _bounded_rows(pairs, "checkpoint_aliases")
     city_rows = _bounded_rows(cities.select("city", "checkpoint", "priority").distinct(), "city_checkpoints")
     kw_rows = _bounded_rows(keywords.select("kind", "code", "keyword", "priority").distinct(), "keywords")
 
@@ -111,6 +137,8 @@ def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFra
     questions = {code: words for code, words in _ordered_codes(kw_rows, "question")}
     groups = tuple(code for code, _ in _ordered_codes(kw_rows, "group"))
     declared = sorted({r["checkpoint"] for r in alias_rows})
+    if by_join:
+        declared = sorted(city_of)
     return Lexicon(
         alias_to_checkpoint=alias_to_checkpoint,
         checkpoints=tuple(declared),
@@ -122,6 +150,7 @@ def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFra
         pipeline_questions=questions.get("pipeline", ()),
         feed_questions=questions.get("feed", ()),
         groups=groups,
+        aliases_by_join=by_join,
     )
 
 

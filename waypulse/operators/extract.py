@@ -83,8 +83,23 @@ def lookup_city(aliases: DataFrame, cities: DataFrame) -> DataFrame:
     return declared.join(first_city, "checkpoint", "left")
 
 
-def classify_sentences(sentences: DataFrame, lex: Lexicon) -> DataFrame:
-    """Add checkpoint, city, status and direction to question-filtered sentences."""
+def classify_sentences(sentences: DataFrame, lex: Lexicon, aliases: DataFrame | None = None,
+                       cities: DataFrame | None = None) -> DataFrame:
+    """Add checkpoint, city, status and direction to question-filtered sentences.
+
+    With a compiled lexicon everything is one projection. When the lexicon
+    matches aliases by join, ``aliases`` and ``cities`` (the lexicon tables)
+    supply the checkpoint match and the city lookup as joins.
+    """
+    if lex.aliases_by_join:
+        if aliases is None or cities is None:
+            raise ValueError("a lexicon matched by join needs the alias and city tables")
+        from waypulse.operators.matching import match_checkpoint_by_join
+        matched = match_checkpoint_by_join(sentences, aliases, lex.alias_to_checkpoint)
+        with_status = (matched.withColumn("status", status_expr(lex))
+                       .where(F.col("checkpoint").isNotNull() & F.col("status").isNotNull()))
+        return (with_status.join(lookup_city(aliases, cities), "checkpoint", "left")
+                .withColumn("direction", direction_expr(lex)))
     return (sentences
             .withColumn("checkpoint", checkpoint_expr(lex))
             .withColumn("status", status_expr(lex))
@@ -93,7 +108,8 @@ def classify_sentences(sentences: DataFrame, lex: Lexicon) -> DataFrame:
             .withColumn("direction", direction_expr(lex)))
 
 
-def extract_reports(messages: DataFrame, lex: Lexicon) -> DataFrame:
+def extract_reports(messages: DataFrame, lex: Lexicon, aliases: DataFrame | None = None,
+                    cities: DataFrame | None = None) -> DataFrame:
     """Messages -> one report per accepted sentence (checkpoint and status found)."""
     sentences = drop_questions(split_sentences(messages), lex)
-    return classify_sentences(sentences, lex).select(*REPORT_COLUMNS)
+    return classify_sentences(sentences, lex, aliases, cities).select(*REPORT_COLUMNS)

@@ -1,0 +1,67 @@
+"""Alias matching by join, for alias dictionaries too large to compile into one pattern.
+
+Every alias of at least ``GRAM`` characters is keyed by its first ``GRAM``
+characters; every sentence is cut into the ``GRAM``-character substrings at
+each position. An equi-join on that key proposes (position, alias) pairs,
+which are kept only when the alias really occurs there. Shorter aliases are
+few by construction (bounded by the alphabet), so they stay a compiled
+pattern. Per sentence the leftmost occurrence wins, then the longest alias,
+exactly like the compiled matcher; an alias listed under two checkpoints maps
+to the code-point-first one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waypulse.functions.text import longest_first_alternation
+from waypulse.lexicon import SHORT_ALIAS
+
+GRAM = SHORT_ALIAS
+
+
+def alias_table(aliases: DataFrame) -> DataFrame:
+    """Distinct non-empty aliases with their code-point-first checkpoint."""
+    return (aliases.where(F.length("alias") > 0)
+            .groupBy("alias").agg(F.min("checkpoint").alias("checkpoint")))
+
+
+def match_checkpoint_by_join(sentences: DataFrame, aliases: DataFrame, short_aliases: dict[str, str],
+                             key: str = "report_id", text: str = "sentence") -> DataFrame:
+    """``sentences`` with a ``checkpoint`` column found by joining on alias prefixes.
+
+    ``short_aliases`` maps the aliases shorter than ``GRAM`` characters to
+    their checkpoint (a small, bounded dictionary).
+    """
+    long_aliases = alias_table(aliases).where(F.length("alias") >= GRAM).select(
+        F.substring("alias", 1, GRAM).alias("_gram"), "alias", F.length("alias").alias("_len"),
+        "checkpoint")
+    grams = sentences.select(
+        key, text,
+        F.posexplode(F.when(F.length(text) >= GRAM,
+                            F.sequence(F.lit(1), F.length(text) - GRAM + 1))).alias("_i", "_pos"))
+    grams = grams.select(key, text, "_pos", F.substring(F.col(text), F.col("_pos"), GRAM).alias("_gram"))
+    hits = (grams.join(long_aliases, "_gram")
+            .where(F.expr(f"substring({text}, _pos, _len)") == F.col("alias"))
+            .groupBy(key).agg(F.min(F.struct(F.col("_pos"), (-F.col("_len")).alias("_neg"),
+                                             F.col("checkpoint"))).alias("_long")))
+    with_long = sentences.join(hits, key, "left")
+    if short_aliases:
+        pattern = longest_first_alternation(short_aliases)
+        found = F.regexp_extract(F.col(text), pattern, 1)
+        items = []
+        for alias, cp in sorted(short_aliases.items()):
+            items += [F.lit(alias), F.lit(cp)]
+        short = F.when(found != "", F.struct(
+            F.expr(f"regexp_instr({text}, '{_sql_quote(pattern)}', 1)").alias("_pos"),
+            (-F.length(found)).alias("_neg"),
+            F.try_element_at(F.create_map(*items), found).alias("checkpoint")))
+    else:
+        short = F.lit(None).cast("struct<_pos:int,_neg:int,checkpoint:string>")
+    best = F.least(F.col("_long"), short)
+    return with_long.withColumn("checkpoint", best.getField("checkpoint")).drop("_long")
+
+
+def _sql_quote(pattern: str) -> str:
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")

@@ -136,7 +136,9 @@ def lookup_city(spark, tables_dir):
 def extract_reports(spark, tables_dir):
     """Structured reports extracted from the message table."""
     lex = load_lexicon(spark, tables_dir)
-    return extract.extract_reports(messages(spark, tables_dir), lex)
+    return extract.extract_reports(messages(spark, tables_dir), lex,
+                                   _t(spark, tables_dir, "checkpoint_aliases"),
+                                   _t(spark, tables_dir, "city_checkpoints"))
 
 
 # ---- bus records ----------------------------------------------------------
