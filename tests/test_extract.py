@@ -101,3 +101,33 @@ def test_join_matching_equals_compiled_matching(spark, data_root):
     a = extract.extract_reports(msgs, compiled)
     b = extract.extract_reports(msgs, joined, aliases, cities)
     assert spark_rows(a) == spark_rows(b)
+
+
+def test_split_rule_on_random_texts(spark):
+    import random
+    import unicodedata
+    from pyspark.sql import functions as F
+    from waypulse.functions.text import split_sentences_expr
+
+    def reference(text):
+        # the rule, stated directly: cut after . ! ? , or a line feed, and after a
+        # BMP symbol (category So) followed by Java white space or the end
+        pieces, cur = [], ""
+        for i, ch in enumerate(text):
+            cur += ch
+            nxt = text[i + 1] if i + 1 < len(text) else None
+            symbol = unicodedata.category(ch) == "So" and ord(ch) <= 0xFFFF
+            if ch in ".!?,\n" or (symbol and (nxt is None or nxt in " \t\n\x0b\f\r")):
+                pieces.append(cur)
+                cur = ""
+        pieces.append(cur)
+        out = [p.strip("".join(chr(c) for c in range(0x21))) for p in pieces]
+        return [p for p in out if p]
+
+    rnd = random.Random(11)
+    alphabet = ["a", "b", " ", "\t", "\n", ".", ",", "!", "?", "،", "؟", " ", "✅",
+                "\U0001F697", "ع", "ـ", "‏"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 18))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [list(r[0]) for r in df.orderBy("i").select(split_sentences_expr(F.col("t"))).collect()]
+    assert got == [reference(t) for t in texts]
