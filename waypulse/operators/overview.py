@@ -15,15 +15,18 @@ from waypulse.lexicon import Lexicon
 from waypulse.operators.rollups import distinct_reports, member_count_aggs, unpivot_members
 
 
-def range_reports(reports: DataFrame, start, end) -> DataFrame:
-    """Distinct reports with ``sent_time`` in ``[start, end)``."""
+MEMBER_INPUT = ("sent_time", "is_admin", "checkpoint", "city", "status", "direction", "group_name")
+
+
+def range_reports(reports: DataFrame, start, end, columns=MEMBER_INPUT) -> DataFrame:
+    """Distinct reports with ``sent_time`` in ``[start, end)``, keeping ``columns``."""
     return distinct_reports(reports.where(
-        (F.col("sent_time") >= instant(start)) & (F.col("sent_time") < instant(end))))
+        (F.col("sent_time") >= instant(start)) & (F.col("sent_time") < instant(end))), *columns)
 
 
 def report_totals(reports: DataFrame, start, end) -> DataFrame:
     """One row: all, admin and non-admin reports (zeros for an empty range)."""
-    agg = range_reports(reports, start, end).agg(
+    agg = range_reports(reports, start, end, ("sent_time", "is_admin")).agg(
         F.count(F.lit(1)).alias("total_reports"),
         F.count_if(F.col("is_admin")).alias("admin_reports"))
     return agg.select(
@@ -50,7 +53,7 @@ def dimension_totals(reports: DataFrame, lex: Lexicon, start, end) -> DataFrame:
 
 def hourly_volume(reports: DataFrame, start, end) -> DataFrame:
     """Reports per non-empty UTC hour of the range."""
-    return (range_reports(reports, start, end)
+    return (range_reports(reports, start, end, ("sent_time",))
             .groupBy(utc_hour(F.col("sent_time")).alias("time"))
             .agg(F.count(F.lit(1)).alias("total_reports")))
 

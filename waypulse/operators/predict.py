@@ -112,7 +112,7 @@ def training_rows(reports: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Each distinct report counts once; the UTC weekday and hour of its send
     time are the features.
     """
-    labelled = (reports.dropDuplicates(["report_id"])
+    labelled = (reports.select("report_id", "checkpoint", "sent_time", "status").distinct()
                 .where(F.col("status").isin(*LABEL_OF_STATUS))
                 .select("checkpoint",
                         F.weekday(as_utc_wallclock(F.col("sent_time"))).alias("day_num"),

@@ -28,14 +28,21 @@ WINDOW_TABLE_COLUMNS = ["window_id", "start_time", "unit_minutes", "checkpoint",
                         "last_enter_state", "last_exit_state"]
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per ``report_id``.
+def distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``report_id``, keeping ``report_id`` and ``columns`` (all when none given).
 
-    Rows sharing a report id are exact copies, so a plain ``distinct`` is
-    the same as de-duplicating on the id, and it plans as a hash aggregate on
-    the grouping keys (map-side combine, no sort).
+    Rows sharing a report id are exact copies, so a ``distinct`` over the id
+    and the columns a query needs is the same as de-duplicating on the id; it
+    plans as a hash aggregate on grouping keys (map-side combine, no sort),
+    and the scan reads only those columns.
     """
-    return reports.distinct()
+    if not columns:
+        return reports.distinct()
+    return reports.select("report_id", *[c for c in columns if c != "report_id"]).distinct()
+
+
+COUNT_INPUT = ("sent_time", "checkpoint", "city", "is_admin", "status", "direction")
+LAST_STATE_INPUT = ("sent_time", "group_name", "message_id", "pos", "checkpoint", "status", "direction")
 
 
 def is_enter(direction: Column) -> Column:
@@ -85,7 +92,7 @@ def last_state_aggs() -> list[Column]:
 def checkpoint_window_counts(reports: DataFrame, minutes: int = 60) -> DataFrame:
     """Per window and checkpoint: city, totals, admin count, six counters."""
     start = floor_to_minutes(F.col("sent_time"), minutes).alias("start_time")
-    return (distinct_reports(reports)
+    return (distinct_reports(reports, *COUNT_INPUT)
             .groupBy(start, "checkpoint")
             .agg(F.min("city").alias("city"), *counter_aggs())
             .select("start_time", "checkpoint", "city", "total_count", "admin_count", *COUNTER_COLUMNS))
@@ -94,7 +101,7 @@ def checkpoint_window_counts(reports: DataFrame, minutes: int = 60) -> DataFrame
 def window_last_state(reports: DataFrame, minutes: int = 60) -> DataFrame:
     """Per window and checkpoint: the newest enter-side and exit-side state."""
     start = floor_to_minutes(F.col("sent_time"), minutes).alias("start_time")
-    return (distinct_reports(reports)
+    return (distinct_reports(reports, *LAST_STATE_INPUT)
             .groupBy(start, "checkpoint").agg(*last_state_aggs()))
 
 
@@ -164,7 +171,7 @@ def window_counts(reports: DataFrame, lex: Lexicon, minutes: int = 60) -> DataFr
     """Per window: totals and a zero-filled count for every declared member, long form."""
     aggs, layout = member_count_aggs(lex)
     start = floor_to_minutes(F.col("sent_time"), minutes).alias("start_time")
-    wide = distinct_reports(reports).groupBy(start).agg(*aggs)
+    wide = distinct_reports(reports, *COUNT_INPUT, "group_name").groupBy(start).agg(*aggs)
     long = unpivot_members(wide, ["start_time"], layout)
     return long.select(
         window_id_expr(F.col("start_time"), minutes).alias("window_id"),

@@ -40,7 +40,8 @@ def _side_latest(cond: Column, prefix: str) -> list[Column]:
 
 def latest_by_direction(reports: DataFrame, keys=("checkpoint",)) -> DataFrame:
     """Per key: newest enter-side and exit-side status and time (status as stored)."""
-    return (distinct_reports(reports).groupBy(*keys).agg(
+    needed = ("sent_time", "group_name", "message_id", "pos", "status", "direction", *keys)
+    return (distinct_reports(reports, *dict.fromkeys(needed)).groupBy(*keys).agg(
         *_side_latest(is_enter(F.col("direction")), "enter"),
         *_side_latest(is_exit(F.col("direction")), "exit"))
         .select(*keys, "enter_status", "enter_time", "exit_status", "exit_time"))
@@ -59,7 +60,8 @@ def latest_report(reports: DataFrame, as_of, hours: int = LOOKBACK_HOURS) -> Dat
     bounded by the checkpoint's report rate times the lookback period.
     """
     recent = distinct_reports(
-        lookback(reports, as_of, timedelta(hours=hours)).where(F.col("city").isNotNull()))
+        lookback(reports, as_of, timedelta(hours=hours)).where(F.col("city").isNotNull()),
+        "sent_time", "group_name", "message_id", "pos", "status", "direction", "city", "checkpoint")
     entry = F.struct(F.col("sent_time"), F.col("group_name"), F.col("message_id"), F.col("pos"),
                      F.col("status"), F.col("direction"))
     grouped = recent.groupBy("city", "checkpoint").agg(
