@@ -179,23 +179,8 @@ def read_wide_counts(spark: SparkSession, path: str, lex: Lexicon,
 
 
 def wide_upsert_sink(target_path: str, work_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.withColumn("_batch", F.lit(batch_id)).withColumn("start_date", utc_date(F.col("start_time")))
-        if jobs.path_exists(spark, target_path):
-            dates = [r[0] for r in batch.select("start_date").distinct().collect()]
-            old = spark.read.parquet(target_path).where(F.col("start_date").isin(dates))
-            merged_input = old.unionByName(batch)
-        else:
-            merged_input = batch
-        latest = merged_input.groupBy("window_id").agg(
-            F.max_by(F.struct(*[c for c in batch.columns if c != "window_id"]), F.col("_batch")).alias("v"))
-        merged = latest.select("window_id", "v.*")
-        staged = f"{work_dir.rstrip('/')}/wide-{batch_id}-{spark.sparkContext.applicationId}"
-        merged.write.mode("overwrite").parquet(staged)
-        jobs.overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
-        jobs.delete_own_folder(spark, staged)
-    return write
+    """foreachBatch writer for the wide counters, keyed by window id."""
+    return keyed_upsert_sink(target_path, work_dir, ["window_id"])
 
 
 def start_report_topic_aggregation(spark: SparkSession, lex: Lexicon, source: str, windows_path: str,
@@ -226,27 +211,40 @@ def late_data_counts(reports: DataFrame, delay: str = AGGREGATION_DELAY,
             .select(F.col("w.start").alias("start_time"), "checkpoint", "total_count"))
 
 
-def start_late_data_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           work_dir: str, trigger: Trigger = Trigger(),
-                           max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def keyed_upsert_sink(target_path: str, work_dir: str, keys: list[str]):
+    """foreachBatch writer replacing rows by ``keys`` within the start dates a batch touches.
+
+    Later batches win (rows carry their batch id); only the touched
+    ``start_date`` partitions are read, merged, staged and swapped in.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.sparkSession
-        stamped = batch.withColumn("_batch", F.lit(batch_id))
-        if jobs.path_exists(b, target):
-            merged_input = b.read.parquet(target).unionByName(stamped)
-        else:
-            merged_input = stamped
-        merged = merged_input.groupBy("start_time", "checkpoint").agg(
-            F.max_by(F.struct("total_count", "_batch"), F.col("_batch")).alias("v")).select(
-            "start_time", "checkpoint", "v.total_count", "v._batch")
-        staged = f"{work_dir.rstrip('/')}/late-{batch_id}-{b.sparkContext.applicationId}"
+        spark = batch.sparkSession
+        stamped = (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+                   .withColumn("start_date", utc_date(F.col("start_time"))))
+        merged_input = stamped
+        if jobs.path_exists(spark, target_path):
+            dates = [r[0] for r in stamped.select("start_date").distinct().collect()]
+            merged_input = spark.read.parquet(target_path).where(F.col("start_date").isin(dates)) \
+                .unionByName(stamped)
+        values = [c for c in stamped.columns if c not in keys]
+        merged = (merged_input.groupBy(*keys)
+                  .agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v"))
+                  .select(*keys, "v.*"))
+        staged = f"{work_dir.rstrip('/')}/keyed-{batch_id}-{spark.sparkContext.applicationId}"
         merged.write.mode("overwrite").parquet(staged)
-        b.read.parquet(staged).write.mode("overwrite").parquet(target)
-        jobs.delete_own_folder(b, staged)
+        jobs.overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
+        jobs.delete_own_folder(spark, staged)
+    return write
 
+
+def start_late_data_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                           work_dir: str, trigger: Trigger = Trigger(),
+                           max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Late-data window counts upserted by (start_time, checkpoint)."""
     stream = report_file_stream(spark, source, max_files_per_trigger)
     q = trigger.apply(late_data_counts(stream).writeStream.outputMode("update")
-                      .option("checkpointLocation", checkpoint).foreachBatch(write)).start()
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(keyed_upsert_sink(target, work_dir, ["start_time", "checkpoint"]))).start()
     return run(q, trigger)
 
 
