@@ -59,6 +59,7 @@ def messages(spark, tables_dir):
 
 
 def ingest_chat_messages(spark, tables_dir):
+    """The message table: one row per message key with admin and reply flags and reply context."""
     return messages(spark, tables_dir)
 
 
@@ -84,10 +85,12 @@ def poll_new_messages(spark, tables_dir, n: int = RECENT_PER_GROUP):
 
 
 def group_hour_counts(spark, tables_dir):
+    """Messages per group and UTC hour."""
     return ingest.group_hour_counts(messages(spark, tables_dir))
 
 
 def completed_hours(spark, tables_dir):
+    """Per UTC hour of counted-group messages: count and whether every counted group has moved past it."""
     lex = load_lexicon(spark, tables_dir)
     return ingest.completed_hours(messages(spark, tables_dir), lex.groups)
 
@@ -105,30 +108,36 @@ def _sentences(spark, tables_dir):
 
 
 def split_sentences(spark, tables_dir):
+    """Messages cut into numbered sentences (a reply stays whole)."""
     return _sentences(spark, tables_dir)
 
 
 def drop_questions(spark, tables_dir):
+    """Sentences without a question marker, replies always kept, positions unchanged."""
     lex = load_lexicon(spark, tables_dir)
     return extract.drop_questions(_sentences(spark, tables_dir), lex)
 
 
 def match_checkpoint(spark, tables_dir):
+    """Each kept sentence with the checkpoint of its leftmost, then longest, alias."""
     lex = load_lexicon(spark, tables_dir)
     return extract.match_checkpoint(extract.drop_questions(_sentences(spark, tables_dir), lex), lex)
 
 
 def classify_status(spark, tables_dir):
+    """Each kept sentence with its highest-priority status keyword."""
     lex = load_lexicon(spark, tables_dir)
     return extract.classify_status(extract.drop_questions(_sentences(spark, tables_dir), lex), lex)
 
 
 def classify_direction(spark, tables_dir):
+    """Each kept sentence with its highest-priority direction, 'both' by default."""
     lex = load_lexicon(spark, tables_dir)
     return extract.classify_direction(extract.drop_questions(_sentences(spark, tables_dir), lex), lex)
 
 
 def lookup_city(spark, tables_dir):
+    """Each declared checkpoint with one city."""
     return extract.lookup_city(_t(spark, tables_dir, "checkpoint_aliases"),
                                _t(spark, tables_dir, "city_checkpoints"))
 
@@ -144,14 +153,17 @@ def extract_reports(spark, tables_dir):
 # ---- bus records ----------------------------------------------------------
 
 def decode_messages(spark, tables_dir):
+    """Inbound message records decoded into typed message fields."""
     return records.decode_messages(_t(spark, tables_dir, "raw_records"))
 
 
 def drop_incomplete(spark, tables_dir):
+    """Decoded inbound messages with all six fields present."""
     return records.drop_incomplete(records.decode_messages(_t(spark, tables_dir, "raw_records")))
 
 
 def decode_reports(spark, tables_dir):
+    """Report-topic records decoded into typed report fields."""
     return records.decode_reports(_t(spark, tables_dir, "raw_records"))
 
 
@@ -163,24 +175,29 @@ def bloom_dedup_messages(spark, tables_dir, false_positive_rate: float = 0.01):
 
 
 def publish_messages(spark, tables_dir):
+    """Messages encoded as JSON records keyed by their group."""
     return records.encode_messages(messages(spark, tables_dir))
 
 
 def publish_reports(spark, tables_dir):
+    """Stored reports encoded as unkeyed JSON records."""
     return records.encode_reports(_t(spark, tables_dir, "reports"))
 
 
 # ---- rollups --------------------------------------------------------------
 
 def checkpoint_window_counts(spark, tables_dir):
+    """Per hourly window and checkpoint: city, totals and the six side/state counters."""
     return rollups.checkpoint_window_counts(_t(spark, tables_dir, "reports"))
 
 
 def window_last_state(spark, tables_dir):
+    """Per hourly window and checkpoint: the newest enter-side and exit-side state."""
     return rollups.window_last_state(_t(spark, tables_dir, "reports"))
 
 
 def window_keys(spark, tables_dir):
+    """Per hourly window and checkpoint: the window id and unit."""
     reports = _t(spark, tables_dir, "reports")
     starts = reports.select(rollups.floor_to_minutes(F.col("sent_time"), 60).alias("start_time"),
                             "checkpoint").distinct()
@@ -188,10 +205,12 @@ def window_keys(spark, tables_dir):
 
 
 def rebuild_checkpoint_windows(spark, tables_dir):
+    """The hourly checkpoint window table recomputed from all stored reports."""
     return rollups.checkpoint_windows(_t(spark, tables_dir, "reports"))
 
 
 def window_counts(spark, tables_dir):
+    """Per hourly window: totals and a zero-filled count per declared lexicon member."""
     lex = load_lexicon(spark, tables_dir)
     return rollups.window_counts(_t(spark, tables_dir, "reports"), lex)
 
@@ -204,38 +223,47 @@ def upsert_windows(spark, tables_dir):
 # ---- analysis -------------------------------------------------------------
 
 def scan_windows(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Current window versions starting in the range."""
     return analysis.scan_windows(_t(spark, tables_dir, "checkpoint_windows"), start, end)
 
 
 def checkpoint_totals(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and checkpoint: summed counters, side totals and admin count for the range."""
     return analysis.checkpoint_totals(_t(spark, tables_dir, "checkpoint_windows"), start, end)
 
 
 def compare_periods(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and checkpoint: counters for the range and for the range before."""
     return analysis.compare_periods(_t(spark, tables_dir, "checkpoint_windows"), start, end)
 
 
 def state_percentages(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and checkpoint: each state's share of its side."""
     return analysis.state_percentages(checkpoint_totals(spark, tables_dir, start, end))
 
 
 def state_trends(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and checkpoint: percentage change of each counter against the range before."""
     return analysis.state_trends(compare_periods(spark, tables_dir, start, end))
 
 
 def admin_split(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and checkpoint: admin against non-admin reports."""
     return analysis.admin_split(checkpoint_totals(spark, tables_dir, start, end))
 
 
 def state_time_series(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city, checkpoint and window start: the last states, Unknown when missing."""
     return analysis.state_time_series(_t(spark, tables_dir, "checkpoint_windows"), start, end)
 
 
 def nest_time_series(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and checkpoint: side totals with the ordered state series."""
     return analysis.nest_time_series(_t(spark, tables_dir, "checkpoint_windows"), start, end)
 
 
 def state_scores(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """State series points scored for charting (open 1, traffic 0.5, else 0)."""
     return analysis.state_scores(state_time_series(spark, tables_dir, start, end))
 
 
@@ -245,10 +273,12 @@ def checkpoint_analysis(spark, tables_dir, start=WEEK_START, end=WEEK_END):
 
 
 def trend_verdicts(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per checkpoint, state and side: rounded share and trend with a verdict."""
     return analysis.trend_verdicts(checkpoint_analysis(spark, tables_dir, start, end))
 
 
 def rank_by_coverage(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Analysed checkpoints of each city ranked by series length."""
     return analysis.rank_by_coverage(checkpoint_analysis(spark, tables_dir, start, end))
 
 
@@ -260,75 +290,91 @@ def analysis_board(spark, tables_dir, start=WEEK_START, end=WEEK_END):
 # ---- status ---------------------------------------------------------------
 
 def lookback_reports(spark, tables_dir, as_of=AS_OF):
+    """Stored reports of the trailing lookback before as_of."""
     return status.lookback(_t(spark, tables_dir, "reports"), as_of)
 
 
 def current_status(spark, tables_dir, as_of=AS_OF):
+    """Per city and checkpoint: newest enter-side and exit-side report within the lookback."""
     return status.current_status(_t(spark, tables_dir, "reports"), as_of)
 
 
 def latest_report(spark, tables_dir, as_of=AS_OF):
+    """Per city and checkpoint: newest report and the newest-first history within the lookback."""
     return status.latest_report(_t(spark, tables_dir, "reports"), as_of)
 
 
 def latest_by_direction(spark, tables_dir):
+    """Per checkpoint over all reports: newest enter-side and exit-side status and time."""
     return status.latest_by_direction(_t(spark, tables_dir, "reports"))
 
 
 def rank_by_recency(spark, tables_dir, as_of=AS_OF):
+    """Current-status rows of each city ranked by enter, then exit update time."""
     return status.rank_by_recency(current_status(spark, tables_dir, as_of)).select(
         "city", "checkpoint", "enter_time", "exit_time", "rank")
 
 
 def report_age(spark, tables_dir, as_of=AS_OF):
+    """Floored age of each side's latest update at as_of."""
     return status.report_age(current_status(spark, tables_dir, as_of), as_of)
 
 
 def status_board(spark, tables_dir, as_of=AS_OF):
+    """The current-status page: latest side states, ranks and ages."""
     return status.status_board(_t(spark, tables_dir, "reports"), as_of)
 
 
 # ---- overview -------------------------------------------------------------
 
 def report_totals(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """One row of report totals for the range: all, admin, non-admin."""
     return overview.report_totals(_t(spark, tables_dir, "reports"), start, end)
 
 
 def dimension_totals(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Report counts by declared city, checkpoint, status, direction and group."""
     lex = load_lexicon(spark, tables_dir)
     return overview.dimension_totals(_t(spark, tables_dir, "reports"), lex, start, end)
 
 
 def hourly_volume(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Report volume per non-empty UTC hour of the range."""
     return overview.hourly_volume(_t(spark, tables_dir, "reports"), start, end)
 
 
 def overview_widgets(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """All overview widgets in long form: totals, dimension counts and hourly volume."""
     lex = load_lexicon(spark, tables_dir)
     return overview.overview(_t(spark, tables_dir, "reports"), lex, start, end)
 
 
 def top_checkpoints(spark, tables_dir, start=WEEK_START, end=WEEK_END, search: str = "", k: int = TOP_K):
+    """The checkpoints with the most reports, optionally filtered by name."""
     return overview.top_checkpoints(dimension_totals(spark, tables_dir, start, end), search, k)
 
 
 # ---- feed -----------------------------------------------------------------
 
 def scan_messages(spark, tables_dir, start=FEED_START, end=FEED_END):
+    """Archived documents of the range, parsed and ranked newest first."""
     return feed.ranked_scan_messages(_t(spark, tables_dir, "archived_messages"), start, end)
 
 
 def tag_city_messages(spark, tables_dir):
+    """Archived documents tagged, per city, with the first listed checkpoint they name."""
     lex = load_lexicon(spark, tables_dir)
     return feed.tag_city_messages(_t(spark, tables_dir, "archived_messages"), lex)
 
 
 def live_feed(spark, tables_dir, start=FEED_START, end=FEED_END):
+    """Tagged non-question (or reply) documents of the range, ranked per city."""
     lex = load_lexicon(spark, tables_dir)
     return feed.live_feed(_t(spark, tables_dir, "archived_messages"), lex, start, end)
 
 
 def merge_feed(spark, tables_dir):
+    """Two overlapping feed fetches merged, one row per message, the fresh one winning."""
     archive = _t(spark, tables_dir, "archived_messages")
     fresh = feed.scan_messages(archive, FEED_START, FEED_END)
     previous = feed.scan_messages(archive, PREVIOUS_FEED_START, PREVIOUS_FEED_END)
@@ -336,21 +382,25 @@ def merge_feed(spark, tables_dir):
 
 
 def feed_board(spark, tables_dir, start=FEED_START, end=FEED_END):
+    """The live feed page: one row per city and message with its age."""
     return feed.feed_board(live_feed(spark, tables_dir, start, end), end)
 
 
 # ---- prediction -----------------------------------------------------------
 
 def validate_requests(spark, tables_dir):
+    """Each prediction request with its first missing or invalid field."""
     return predict.validate_requests(_t(spark, tables_dir, "prediction_requests")).select("request_id", "error")
 
 
 def cyclical_features(spark, tables_dir):
+    """Sine and cosine of weekday and hour for valid requests."""
     checked = predict.validate_requests(_t(spark, tables_dir, "prediction_requests"))
     return predict.cyclical_features(checked.where(F.col("error").isNull()))
 
 
 def encode_checkpoint(spark, tables_dir):
+    """The model feature vector of each valid request."""
     checked = predict.validate_requests(_t(spark, tables_dir, "prediction_requests"))
     valid = checked.where(F.col("error").isNull())
     vocab = predict.checkpoint_vocabulary(_t(spark, tables_dir, "reports"))
@@ -365,6 +415,7 @@ def train_status_model(spark, tables_dir):
 
 
 def predict_status(spark, tables_dir):
+    """Prediction requests validated and scored with a model fitted on the stored reports."""
     reports = _t(spark, tables_dir, "reports")
     model, vocab = predict.train_status_model(reports)
     return predict.predict_status(_t(spark, tables_dir, "prediction_requests"), model, vocab)
