@@ -150,12 +150,12 @@ def report_payloads(raw: DataFrame) -> DataFrame:
 
 def start_window_aggregation(spark: SparkSession, reports: DataFrame, windows_path: str,
                              checkpoint: str, work_dir: str, trigger: Trigger = Trigger(),
-                             delay: str | None = AGGREGATION_DELAY) -> StreamingQuery:
+                             delay: str | None = AGGREGATION_DELAY, wait: bool = True) -> StreamingQuery:
     """Maintain the window table from a report stream in update mode."""
     q = trigger.apply(windowed_counts(reports, delay).writeStream.outputMode("update")
                       .option("checkpointLocation", checkpoint)
                       .foreachBatch(upsert_sink(windows_path, work_dir))).start()
-    return run(q, trigger)
+    return run(q, trigger) if wait else q
 
 
 def wide_counts_stream(reports: DataFrame, lex: Lexicon, delay: str = AGGREGATION_DELAY,
@@ -187,15 +187,19 @@ def start_report_topic_aggregation(spark: SparkSession, lex: Lexicon, source: st
                                    wide_path: str, checkpoint_root: str, work_dir: str,
                                    trigger: Trigger = Trigger(),
                                    max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
-    """Job 2: report topic -> hourly checkpoint windows and wide hourly counts."""
+    """Job 2: report topic -> hourly checkpoint windows and wide hourly counts.
+
+    The two queries are independent (own checkpoints, own sinks) and run
+    side by side on the same topic.
+    """
     raw = record_file_stream(spark, source, records.REPORT_TOPIC, max_files_per_trigger)
-    reports = report_payloads(raw)
-    q1 = start_window_aggregation(spark, reports, windows_path, f"{checkpoint_root}/windows",
-                                  work_dir, trigger)
+    q1 = start_window_aggregation(spark, report_payloads(raw), windows_path,
+                                  f"{checkpoint_root}/windows", work_dir, trigger, wait=False)
     raw2 = record_file_stream(spark, source, records.REPORT_TOPIC, max_files_per_trigger)
     q2 = trigger.apply(wide_counts_stream(report_payloads(raw2), lex).writeStream.outputMode("update")
                        .option("checkpointLocation", f"{checkpoint_root}/wide")
                        .foreachBatch(wide_upsert_sink(wide_path, work_dir))).start()
+    run(q1, trigger)
     run(q2, trigger)
     return [q1, q2]
 
