@@ -1,0 +1,17 @@
+"""Join-based alias matching on hand-made sentences."""
+
+from __future__ import annotations
+
+from waypulse.operators.matching import match_checkpoint_by_join
+
+
+def test_leftmost_then_longest_across_short_and_long_aliases(spark):
+    aliases = spark.createDataFrame(
+        [("Gate", "42"), ("North", "northgate"), ("NorthEast", "northgate east"), ("Zed", "northgate"),
+         ("Mill", "mill")], "checkpoint string, alias string")
+    sentences = spark.createDataFrame(
+        [("r1", "at northgate east now"), ("r2", "42 then mill"), ("r3", "mill then 42"),
+         ("r4", "nothing here"), ("r5", "x northgate"), ("r6", "")], "report_id string, sentence string")
+    got = {r.report_id: r.checkpoint
+           for r in match_checkpoint_by_join(sentences, aliases, {"42": "Gate"}).collect()}
+    assert got == {"r1": "NorthEast", "r2": "Gate", "r3": "Mill", "r4": None, "r5": "North", "r6": None}
