@@ -45,6 +45,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverse_powers
 
 
+def polynomial_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums of a random value per byte times the powers of the base."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power_tables(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges, from their data's ``polynomial_sums``."""
+    return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, and where each text's words begin.
 
@@ -57,10 +69,7 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space))))
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = span_hashes(polynomial_sums(data), starts, ends)
     return hashes, np.concatenate(([0], np.searchsorted(starts, text_ends)))
 
 
