@@ -6,11 +6,10 @@ selected hash.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,6 @@ from waypulse.llm.hashing import mix
 K, WINDOW = 20, 50
 _PLACE = np.uint64(28)
 _LAST = np.uint64((1 << 28) - 1)
-EDITED = """doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,
-            near_edited double, near_next double"""
 
 
 def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -69,71 +66,27 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
 
 
-def _starts(docs: DataFrame, parts: int) -> np.ndarray:
-    """Ids that cut the id range into about equally full parts; the first is the smallest id."""
-    at = ", ".join(str(i / parts) for i in range(1, parts)) or "0.5"
-    found = docs.agg(F.min("doc_id").alias("low"), F.expr(f"percentile_approx(doc_id, array({at}), 10000)").alias("cuts")).first()
-    return np.unique(np.array([] if found.low is None else [found.low, *found.cuts], dtype=np.int64))
+def compare_fingerprints(rows: DataFrame, versions: list[str], k: int = K, window: int = WINDOW) -> DataFrame:
+    """Fingerprint column ``text`` and compare it with other text columns of the same row.
 
-
-def edit_fingerprints(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
-    """Fingerprints of each text and of an edited copy of it, and how alike they are.
-
-    The edited copy ends with the beginning of the next document by ascending
-    doc_id, in place of its own last quarter; the last document is followed by
-    the first. ``near_next`` compares with that next document itself. Null texts
-    count as empty, rows without a doc_id are left out, and rows that repeat a
-    doc_id follow each other in the order of their texts.
-
-    Texts are dealt once by ranges of ids. The first document of a range also
-    goes to the range before, where it is only read.
+    Adds ``fingerprint``, and for each name in ``versions`` the columns
+    ``<name>_fingerprint`` and ``near_<name>`` (0 to 1). Null texts count as
+    empty; all other columns stay, and repeated rows get equal results.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-                       ).where("doc_id IS NOT NULL")
-    starts = _starts(docs, parts)
+    fields = ["fingerprint string", *(f"{v}_fingerprint string, near_{v} double" for v in versions)]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            part = np.searchsorted(starts, ids, "right") - 1
-            first = np.flatnonzero(starts[part] == ids)
-            rows = np.concatenate([np.arange(len(ids)), first])
-            taken = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([part, (part[first] - 1) % len(starts)]).astype(np.int32)),
-                 pa.array(np.arange(len(rows)) >= len(ids)), *taken.columns],
-                names=["part", "follower", "doc_id", "text"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, out, size = None, [], 0
+    @F.pandas_udf(", ".join(fields))
+    def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part, follower, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if follower and before and (before[0] != part or before[1]):
-                    continue
-                current = (part, follower, doc_id, text, winnow(text, k, window))
-                if before and before[0] == part and not before[1]:
-                    _, _, own_id, own, selected = before
-                    cut = len(own) // 4
-                    edited = own[:len(own) - cut] + text[:cut]
-                    changed = winnow(edited, k, window)
-                    out.append((own_id, len(own), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(),
-                                write_fingerprint(selected), write_fingerprint(changed),
-                                likeness(selected[0], changed[0]), likeness(selected[0], current[4][0])))
-                    size += len(own)
-                before = current
-                if size > 4_000_000:
-                    yield _table(out)
-                    out, size = [], 0
-        yield _table(out)
-
-    return (docs.mapInArrow(deal, "part int, follower boolean, doc_id long, text string")
-            .repartition(parts, "part").sortWithinPartitions("part", "follower", "doc_id", "text")
-            .mapInArrow(compare, EDITED))
-
-
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    columns = list(zip(*rows)) or [()] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+            out = []
+            for text, *others in zip(*batch):
+                own, line = winnow(text or "", k, window), []
+                for other in others:
+                    selected = winnow(other or "", k, window)
+                    line += [write_fingerprint(selected), likeness(own[0], selected[0])]
+                out.append((write_fingerprint(own), *line))
+            yield pd.DataFrame(out, columns=["fingerprint", *(c for v in versions for c in (f"{v}_fingerprint", f"near_{v}"))])
+
+    result = "fingerprints of the row"
+    return (rows.withColumn(result, compare(*[F.col(c).cast("string") for c in ("text", *versions)]))
+            .select(*[F.col(f"`{c}`") for c in rows.columns], F.col(f"`{result}`.*")))

@@ -174,3 +174,12 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns.
+
+    The document with the smallest doc_id stays; rows without a doc_id all stay.
+    """
+    copies = near_duplicates(docs, settings).where("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
