@@ -23,14 +23,16 @@ SETS = "doc_id long, shingles array<long>"
 class MinHashSettings:
     """Shingle length, link threshold in percent, and the banding.
 
-    With 42 bands of 6 minima a pair at similarity 0.8 shares no band with
-    probability (1 - 0.8**6)**42, about 3 in a million; closer pairs less.
+    With 64 bands of 8 minima a pair at similarity 0.8 shares no band with
+    probability (1 - 0.8**8)**64, about 8 in a million; closer pairs less. Long
+    bands keep documents apart that only share a common passage: at similarity
+    0.25 one pair in a thousand meets in any band.
     """
 
     shingle_words: int = 5
     similarity_pct: int = 80
-    bands: int = 42
-    rows: int = 6
+    bands: int = 64
+    rows: int = 8
     seed: int = 11
 
 
@@ -47,9 +49,10 @@ def _band_keys(sets: list[np.ndarray], settings: MinHashSettings) -> np.ndarray:
     """One key per text and band, made from the band's hash minima."""
     rng = np.random.default_rng(settings.seed)
     n = settings.bands * settings.rows
-    factors = rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = rng.integers(0, 2**64, n, dtype=np.uint64)
-    minima = np.full((n, len(sets)), np.iinfo(np.uint64).max)
+    factors = rng.integers(0, 2**31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = rng.integers(0, 2**32, n, dtype=np.uint32)
+    sets = [(s >> np.uint64(32)).astype(np.uint32) for s in sets]
+    minima = np.full((n, len(sets)), np.iinfo(np.uint32).max, dtype=np.uint32)
     block = 1 << 15
     for column, shingles in enumerate(sets):
         if len(shingles) > block:
@@ -120,6 +123,21 @@ def _confirm(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _undecided(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Members, with their component, of the buckets that still hold several components."""
+    placed = (buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("bucket"))
+    return placed.join(mixed, "bucket")
+
+
+def _extended(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The components once further links are added."""
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(links.union(known), scratch)
+
+
 def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
@@ -130,10 +148,11 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     rows without a doc_id (component null, kept). Rows that repeat a doc_id
     are judged each by its own text.
 
-    Texts with equal sets are one node. Band buckets link each member to the
-    bucket's first document; buckets that then still hold several components
-    are compared pairwise across components, so no link that a band proposes
-    is lost and members already joined are never paired again.
+    Texts with equal sets are one node. Each is first compared with the smallest
+    document that it shares a band bucket with. Buckets that then still hold
+    several components compare their members with their own first document,
+    and what is still apart is compared pairwise across components. So no link
+    that a band proposes is lost, and members already joined are not paired.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
@@ -141,7 +160,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     signed = scratch.save(signatures(docs, settings))
     nodes = (signed.where("set_digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_digest")
              .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")))
-    members = nodes.select(F.col("first.doc_id").alias("doc_id"), F.col("first.n_shingles").alias("n"),
+    members = nodes.select(F.col("first.doc_id").alias("doc_id"), F.col("first.n_shingles").cast("int").alias("n"),
                            F.explode("first.bands").alias("bucket"))
     shared = (members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
               .where("leader != last").select("bucket", "leader"))
@@ -150,22 +169,21 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     sets = scratch.save(_full_sets(docs.join(involved, "doc_id"), settings).dropDuplicates(["doc_id"]))
 
     pct = settings.similarity_pct
-    stars = buckets.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = scratch.save(_confirm(stars, sets, pct))
-    groups = scratch.save(connected_components(links, scratch))
-
-    placed = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", "n", "leader", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("bucket"))
-    open_members = scratch.save(placed.join(mixed, "bucket").where("doc_id != leader"))
-    left, right = open_members.alias("l"), open_members.alias("r")
-    across = (left.join(right, F.expr(f"""l.bucket = r.bucket AND l.component < r.component
-                                          AND l.n * 100 >= r.n * {pct} AND r.n * 100 >= l.n * {pct}"""))
+    nearest = buckets.groupBy("doc_id").agg(F.min("leader").alias("b")).where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+    components = connected_components(_confirm(nearest, sets, pct), scratch)
+
+    open_members = _undecided(buckets, components)
+    leaders = components.select(F.col("node").alias("leader"), F.col("component").alias("leads"))
+    stars = (open_members.join(leaders, "leader", "left").where(F.col("component") != F.coalesce("leads", "leader"))
+             .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
+    components = _extended(components, _confirm(stars, sets, pct), scratch)
+
+    rest = scratch.save(_undecided(buckets, components).where("doc_id != leader"))
+    across = (rest.alias("l").join(rest.alias("r"), F.expr(f"""
+                  l.bucket = r.bucket AND l.component < r.component
+                  AND l.n * 100 >= r.n * {pct} AND r.n * 100 >= l.n * {pct}"""))
               .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
-    late_links = _confirm(across, sets, pct)
-    components = connected_components(
-        late_links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))), scratch)
+    components = _extended(components, _confirm(across, sets, pct), scratch)
 
     digests = nodes.select("set_digest", F.col("first.doc_id").alias("node"))
     named = (digests.join(components, "node", "left")
