@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-THRESHOLD = 0.1
+THRESHOLD = 0.02
 _TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|title|textarea)\b.*?(?:</\1\s*>|\Z)"
                      r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from waypulse.llm.scratch import Scratch
 
@@ -30,12 +31,12 @@ class Archive:
     payloads: str
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _deflate(payloads: pd.Series) -> pd.Series:
     return payloads.map(lambda p: zlib.compress(p, 6))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _verified(packed: pd.Series, digests: pd.Series) -> pd.Series:
     """The payload bytes, once their digest has been checked."""
     def restore(data: bytes, digest: str) -> bytes:
