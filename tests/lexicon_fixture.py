@@ -7,14 +7,14 @@ from pyspark.sql import SparkSession
 from waypulse.lexicon import Lexicon, lexicon_from_frames
 
 CHECKPOINTS = [
-    ("عورتا", "نابلس", ["عورتا"]),
-    ("دير شرف", "نابلس", ["ديرشرف", "دير شرف"]),
-    ("زعترة", "نابلس", ["زعتره"]),
-    ("DCO", "رام الله", ["dco"]),
-    ("عطارة", "رام الله", ["عطارة"]),
-    ("عناب", "طولكرم", ["عناب"]),
-    ("بيت ليد المصانع", "طولكرم", ["بيت ليد المصانع"]),
-    ("بيت ليد", "طولكرم", ["بيت ليد"]),
+    ("مرجانة", "الشمالية", ["مرجانة"]),
+    ("نبع صافي", "الشمالية", ["نبعصافي", "نبع صافي"]),
+    ("قمرية", "الشمالية", ["قمريه"]),
+    ("RVX", "الوسطى", ["rvx"]),
+    ("سنبلة", "الوسطى", ["سنبلة"]),
+    ("ياقوت", "الغربية", ["ياقوت"]),
+    ("تل الورد المشاغل", "الغربية", ["تل الورد المشاغل"]),
+    ("تل الورد", "الغربية", ["تل الورد"]),
 ]
 KEYWORDS = [
     ("status", "open", ["سالك"], 1), ("status", "closed", ["مسكر"], 2),

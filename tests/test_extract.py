@@ -7,23 +7,23 @@ from waypulse.operators import extract
 from lexicon_fixture import small_lexicon
 
 CASES = [
-    ("default direction", "عورتا سالك", False, [(0, "عورتا", "open", "both")]),
-    ("alias", "ديرشرف مسكر طالع", False, [(0, "دير شرف", "closed", "out")]),
-    ("blank line takes no position", "عورتا سالك\n\nعناب ازمة داخل", False,
-     [(0, "عورتا", "open", "both"), (1, "عناب", "traffic", "in")]),
-    ("symbol splits", "عورتا سالك ✅ عناب مسكر", False,
-     [(0, "عورتا", "open", "both"), (1, "عناب", "closed", "both")]),
-    ("question keeps its position", "عورتا سالك? عناب مسكر", False, [(1, "عناب", "closed", "both")]),
-    ("Arabic question mark passes", "عورتا سالك؟", False, [(0, "عورتا", "open", "both")]),
-    ("reply stays whole", "كيف عناب? => مسكر", True, [(0, "عناب", "closed", "both")]),
-    ("parent keyword wins", "عناب سالك? => مسكر", True, [(0, "عناب", "open", "both")]),
-    ("in outranks out", "عناب حاجز داخل وخارج", False, [(0, "عناب", "manned", "in")]),
-    ("longest alias", "بيت ليد المصانع سالك", False, [(0, "بيت ليد المصانع", "open", "both")]),
-    ("Arabic comma, leftmost alias", "عناب مسكر، عورتا سالك", False, [(0, "عناب", "open", "both")]),
-    ("no status", "عورتا", False, []),
+    ("default direction", "مرجانة سالك", False, [(0, "مرجانة", "open", "both")]),
+    ("alias", "نبعصافي مسكر طالع", False, [(0, "نبع صافي", "closed", "out")]),
+    ("blank line takes no position", "مرجانة سالك\n\nياقوت ازمة داخل", False,
+     [(0, "مرجانة", "open", "both"), (1, "ياقوت", "traffic", "in")]),
+    ("symbol splits", "مرجانة سالك ✅ ياقوت مسكر", False,
+     [(0, "مرجانة", "open", "both"), (1, "ياقوت", "closed", "both")]),
+    ("question keeps its position", "مرجانة سالك? ياقوت مسكر", False, [(1, "ياقوت", "closed", "both")]),
+    ("Arabic question mark passes", "مرجانة سالك؟", False, [(0, "مرجانة", "open", "both")]),
+    ("reply stays whole", "كيف ياقوت? => مسكر", True, [(0, "ياقوت", "closed", "both")]),
+    ("parent keyword wins", "ياقوت سالك? => مسكر", True, [(0, "ياقوت", "open", "both")]),
+    ("in outranks out", "ياقوت حاجز داخل وخارج", False, [(0, "ياقوت", "manned", "in")]),
+    ("longest alias", "تل الورد المشاغل سالك", False, [(0, "تل الورد المشاغل", "open", "both")]),
+    ("Arabic comma, leftmost alias", "ياقوت مسكر، مرجانة سالك", False, [(0, "ياقوت", "open", "both")]),
+    ("no status", "مرجانة", False, []),
     ("no checkpoint", "الشارع سالك", False, []),
-    ("emoji beyond the BMP does not split", "عورتا سالك \U0001F697 عناب مسكر", False,
-     [(0, "عورتا", "open", "both")]),
+    ("emoji beyond the BMP does not split", "مرجانة سالك \U0001F697 ياقوت مسكر", False,
+     [(0, "مرجانة", "open", "both")]),
 ]
 
 
@@ -86,23 +86,6 @@ def test_alias_regex_is_leftmost_then_longest(spark):
     assert got == expected
 
 
-def test_join_matching_equals_compiled_matching(spark, data_root):
-    import os
-    from waypulse.lexicon import lexicon_from_frames
-    from waypulse.plans import catalog
-    from waypulse.sources.tables import read_table
-    from compare import spark_rows
-    tables = os.path.join(data_root, "odd")
-    aliases, cities, kw = (read_table(spark, tables, t) for t in ("checkpoint_aliases", "city_checkpoints", "keywords"))
-    compiled = lexicon_from_frames(aliases, cities, kw)
-    joined = lexicon_from_frames(aliases, cities, kw, compile_aliases=False)
-    assert not compiled.aliases_by_join and joined.aliases_by_join
-    msgs = catalog.messages(spark, tables)
-    a = extract.extract_reports(msgs, compiled)
-    b = extract.extract_reports(msgs, joined, aliases, cities)
-    assert spark_rows(a) == spark_rows(b)
-
-
 def test_split_rule_on_random_texts(spark):
     import random
     import unicodedata

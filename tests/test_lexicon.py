@@ -1,8 +1,9 @@
-"""Lexicon loading: repeated rows, shared aliases, priorities and the join switch."""
+"""Lexicon loading: repeated rows, shared aliases, priorities."""
 
 from __future__ import annotations
 
 from waypulse import lexicon as lx
+from waypulse.operators.extract import match_checkpoint
 
 
 def _frames(spark, alias_rows):
@@ -25,14 +26,11 @@ def test_repeated_rows_and_shared_alias(spark):
     assert lex.city_members["Zeta"] == ("A", "B")
     assert lex.status_codes == ("open", "closed") and lex.groups == ("g1", "g2")
     assert lex.pipeline_questions == ("?",) and lex.feed_questions == ("؟",)
-    assert not lex.aliases_by_join
 
 
-def test_oversized_alias_table_switches_to_join(spark, monkeypatch):
-    # keywords hold 7 distinct rows, aliases 9: only the alias table is over the limit
-    monkeypatch.setattr(lx, "MAX_LEXICON_ROWS", 7)
-    rows = [("A", "aaaa"), ("A", "ab"), ("A", "aaab"), ("A", "aaac"), ("A", "aaad"),
-            ("B", "bbbb"), ("B", "bbbbb"), ("B", "cc"), ("B", "bbbc")]
-    lex = lx.lexicon_from_frames(*_frames(spark, rows))
-    assert lex.aliases_by_join
-    assert lex.alias_to_checkpoint == {"ab": "A", "cc": "B"}
+def test_unrelated_aliases_change_nothing(spark):
+    rows = [("A", "ab"), ("B", "northgate")]
+    more = rows + [(f"Other{i}", f"unrelated{i:05d}") for i in range(300)]
+    texts = spark.createDataFrame([("r1", "at northgate o"), ("r2", "ab x")], "report_id string, sentence string")
+    found = [match_checkpoint(texts, lx.lexicon_from_frames(*_frames(spark, r))).collect() for r in (rows, more)]
+    assert found[0] == found[1] and {r.checkpoint for r in found[0]} == {"A", "B"}

@@ -18,7 +18,7 @@ SENTENCE_BREAK = r"(?<=[.!?,\n])|(?<=\p{So})(?=\s|$)"
 
 # Characters U+0000 to U+0020 at either end of a piece are trimmed
 # (no-break spaces and other Unicode spaces stay).
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 _REGEX_META = set("\\.[]{}()*+?^$|&-~#")
 

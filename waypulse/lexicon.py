@@ -1,35 +1,22 @@
 """The caller-supplied lexicon: checkpoint aliases, city membership, keywords.
 
 The lexicon is a dimension of a few hundred terms. It is read once per job
-(after a row-count check) and compiled into literal column expressions, so
+and compiled into literal column expressions, so
 matching runs inside whole-stage code generation on the executors instead
 of a join per term.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.sources.tables import read_table
 
-# Largest lexicon compiled into expressions; a dictionary beyond this is a
-# modelling error for a hand-kept road lexicon and is refused up front.
-MAX_LEXICON_ROWS = 20_000
-
 DEFAULT_DIRECTION = "both"
 
-# Aliases shorter than this are always compiled into the pattern; longer ones
-# are matched by join when the alias table is too large to compile.
-SHORT_ALIAS = 3
-
-
-class LexiconTooLarge(ValueError):
-    """A lexicon table holds more rows than can be compiled into expressions."""
-
-
 @dataclass(frozen=True)
 class Lexicon:
     # alias -> canonical checkpoint (an alias of two checkpoints maps to the
@@ -49,10 +36,7 @@ class Lexicon:
     pipeline_questions: tuple[str, ...]
     feed_questions: tuple[str, ...]
     groups: tuple[str, ...]
-    default_direction: str = field(default=DEFAULT_DIRECTION)
-    # True when only the short aliases are compiled and the rest are matched
-    # by joining with the alias table
-    aliases_by_join: bool = field(default=False)
+    default_direction: str = DEFAULT_DIRECTION
 
     @property
     def cities(self) -> tuple[str, ...]:
@@ -67,13 +51,6 @@ class Lexicon:
         return tuple(code for code, _ in self.direction)
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LEXICON_ROWS + 1).collect()
-    if len(rows) > MAX_LEXICON_ROWS:
-        raise LexiconTooLarge(f"{what} holds more than {MAX_LEXICON_ROWS} rows")
-    return rows
-
-
 def _ordered_codes(rows, kind: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
     by_code: dict[str, tuple[int, list[str]]] = {}
     for r in rows:
@@ -87,26 +64,14 @@ def _ordered_codes(rows, kind: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
     return tuple((code, tuple(words)) for code, (_, words) in ordered)
 
 
-def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFrame,
-                        compile_aliases: bool | None = None) -> Lexicon:
+def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFrame) -> Lexicon:
     """Compile a lexicon from its three tables (any repeated rows collapse).
 
-    With ``compile_aliases`` unset, aliases are compiled when the table fits
-    ``MAX_LEXICON_ROWS`` and matched by join otherwise; ``False`` forces the
-    join path (only short aliases are then compiled).
+    The tables are a hand-kept dictionary of fixed size, so all of it is read.
     """
-    if compile_aliases is None:
-        try:
-            return lexicon_from_frames(aliases, cities, keywords, compile_aliases=True)
-        except LexiconTooLarge:
-            return lexicon_from_frames(aliases, cities, keywords, compile_aliases=False)
-    by_join = not compile_aliases
-    pairs = aliases.select("checkpoint", "alias").distinct()
-    if by_join:
-        pairs = pairs.where(F.length("alias") < SHORT_ALIAS)
-    alias_rows = _bounded_rows(pairs, "checkpoint_aliases")
-    city_rows = _bounded_rows(cities.select("city", "checkpoint", "priority").distinct(), "city_checkpoints")
-    kw_rows = _bounded_rows(keywords.select("kind", "code", "keyword", "priority").distinct(), "keywords")
+    alias_rows = aliases.select("checkpoint", "alias").distinct().collect()
+    city_rows = cities.select("city", "checkpoint", "priority").distinct().collect()
+    kw_rows = keywords.select("kind", "code", "keyword", "priority").distinct().collect()
 
     alias_to_checkpoint: dict[str, str] = {}
     terms: dict[str, set[str]] = {}
@@ -137,8 +102,6 @@ def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFra
     questions = {code: words for code, words in _ordered_codes(kw_rows, "question")}
     groups = tuple(code for code, _ in _ordered_codes(kw_rows, "group"))
     declared = sorted({r["checkpoint"] for r in alias_rows})
-    if by_join:
-        declared = sorted(city_of)
     return Lexicon(
         alias_to_checkpoint=alias_to_checkpoint,
         checkpoints=tuple(declared),
@@ -150,23 +113,13 @@ def lexicon_from_frames(aliases: DataFrame, cities: DataFrame, keywords: DataFra
         pipeline_questions=questions.get("pipeline", ()),
         feed_questions=questions.get("feed", ()),
         groups=groups,
-        aliases_by_join=by_join,
     )
 
 
-_LOADED: dict[tuple[str, str], Lexicon] = {}
-
-
-def load_lexicon(spark: SparkSession, base_dir: str, refresh: bool = False) -> Lexicon:
-    """Read the lexicon tables stored below ``base_dir`` (once per application)."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if refresh or key not in _LOADED:
-        _LOADED[key] = lexicon_from_frames(
-            read_table(spark, base_dir, "checkpoint_aliases"),
-            read_table(spark, base_dir, "city_checkpoints"),
-            read_table(spark, base_dir, "keywords"),
-        )
-    return _LOADED[key]
+def load_lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
+    """Read the lexicon tables stored below ``base_dir``."""
+    return lexicon_from_frames(*[read_table(spark, base_dir, name)
+                                 for name in ("checkpoint_aliases", "city_checkpoints", "keywords")])
 
 
 def city_lookup_frame(spark: SparkSession, lex: Lexicon) -> DataFrame:

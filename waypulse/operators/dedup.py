@@ -30,22 +30,23 @@ def bloom_size(distinct_keys: int, false_positive_rate: float) -> tuple[int, int
 
 
 def _filter_partition(bits_per_slice: int, hashes: int):
+    """Pass first-seen keys; a task that holds several slices keeps a filter for each.
+
+    A whole batch is tested at once: repeats inside it are dropped first, so
+    its rows need not see each other's bits.
+    """
     def run(batches):
-        seen = np.zeros(bits_per_slice, dtype=np.bool_)
+        filters: dict[int, np.ndarray] = {}
+        steps = np.arange(hashes, dtype=np.uint64)
         for pdf in batches:
-            if pdf.empty:
-                continue
-            h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
-            h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64) | np.uint64(1)
-            steps = np.arange(hashes, dtype=np.uint64)
-            pos = ((h1[:, None] + steps[None, :] * h2[:, None]) % np.uint64(bits_per_slice)).astype(np.int64)
-            keep = np.zeros(len(pdf), dtype=np.bool_)
-            for i in range(len(pdf)):
-                row = pos[i]
-                if not seen[row].all():
-                    keep[i] = True
-                    seen[row] = True
-            yield pdf.loc[keep, MESSAGE_COLUMNS]
+            for slice_id, rows in pdf.drop_duplicates(["_h1", "_h2"]).groupby("_slice"):
+                seen = filters.setdefault(slice_id, np.zeros(bits_per_slice, dtype=np.bool_))
+                h1 = rows["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
+                h2 = rows["_h2"].to_numpy(dtype=np.int64).astype(np.uint64) | np.uint64(1)
+                bits = ((h1[:, None] + steps * h2[:, None]) % np.uint64(bits_per_slice)).astype(np.int64)
+                fresh = ~seen[bits].all(axis=1)
+                seen[bits[fresh]] = True
+                yield rows.loc[fresh, MESSAGE_COLUMNS]
     return run
 
 

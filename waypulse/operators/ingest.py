@@ -61,23 +61,18 @@ def chosen_copies(chat: DataFrame) -> DataFrame:
 def attach_reply_context(copies: DataFrame) -> DataFrame:
     """Rewrite a reply as 'parent => reply' using its parent in the same group.
 
-    One level only. ``copies`` holds one row per key. The join key is a
-    struct of (group, id) so that both join sides stay the same plan over
-    ``copies``: the per-key aggregate then runs, and shuffles, only once and
-    the parent side reuses its output partitioned by that key.
+    One level only. ``copies`` holds one row per key. Only replies take part in
+    the join, so the many messages without a parent never share a join key.
     """
     parents = copies.where(has_text(F.col("text"))).select(
-        F.struct("group_name", "message_id").alias("_pkey"), F.col("text").alias("_ptext"))
-    joined = copies.join(
-        parents, F.struct("group_name", F.col("reply_to_id").alias("message_id")) == F.col("_pkey"),
-        "left")
+        "group_name", F.col("message_id").alias("reply_to_id"), F.col("text").alias("_ptext"))
+    replies = copies.where(F.col("reply_to_id").isNotNull()).join(parents, ["group_name", "reply_to_id"], "left")
     text = F.when(F.col("_ptext").isNotNull(),
                   F.concat(F.col("_ptext"), F.lit(" => "), F.coalesce(F.col("text"), F.lit(""))))
-    return joined.select(
-        *[c for c in copies.columns if c != "text"],
-        F.coalesce(text, F.col("text")).alias("text"),
-        F.col("reply_to_id").isNotNull().alias("is_reply"),
-    )
+    others = [c for c in copies.columns if c != "text"]
+    return (replies.select(*others, F.coalesce(text, F.col("text")).alias("text"), F.lit(True).alias("is_reply"))
+            .unionByName(copies.where(F.col("reply_to_id").isNull())
+                         .select(*others, "text", F.lit(False).alias("is_reply"))))
 
 
 def ingest_chat_messages(chat: DataFrame, admins: DataFrame) -> DataFrame:

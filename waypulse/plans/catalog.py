@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of stored tables.
 
 Each function takes a session and the folder holding the tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; nothing is
-collected. Reporting periods default to the standard dashboard periods below
+(``<folder>/<table>.parquet``) and returns a DataFrame. Jobs that store or
+publish write below the shared work folder and return what they wrote. Reporting periods default to the standard dashboard periods below
 and can be overridden per call.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waypulse.lexicon import load_lexicon
 from waypulse.operators import analysis, dedup, extract, feed, ingest, overview, predict, rollups, status
 from waypulse.plans import jobs
+from waypulse.session import new_run_dir
 from waypulse.sources import records
 from waypulse.sources.tables import read_table
 
@@ -52,6 +53,13 @@ def attach_reply_context(spark, tables_dir):
     return ingest.attach_reply_context(copies).select("group_name", "message_id", "text", "is_reply")
 
 
+def _stored(spark, df, label):
+    """Write a job's result below the shared work folder and read it back."""
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def messages(spark, tables_dir):
     """The message table built from fetched chat and the admin lists."""
     return ingest.ingest_chat_messages(_t(spark, tables_dir, "chat_messages"),
@@ -59,8 +67,8 @@ def messages(spark, tables_dir):
 
 
 def ingest_chat_messages(spark, tables_dir):
-    """The message table: one row per message key with admin and reply flags and reply context."""
-    return messages(spark, tables_dir)
+    """Build and store the message table: one row per message key with its flags and reply context."""
+    return _stored(spark, messages(spark, tables_dir), "messages")
 
 
 def recent_per_group(spark, tables_dir, n: int = RECENT_PER_GROUP):
@@ -81,24 +89,30 @@ def poll_new_messages(spark, tables_dir, n: int = RECENT_PER_GROUP):
     kept = (recent.join(marks, "group_name", "left")
             .where(F.col("message_id") > F.coalesce(F.col("_mark"), F.lit(0)))
             .drop("_mark"))
-    return messages(spark, tables_dir).join(kept, ["group_name", "message_id"], "left_semi")
+    return _stored(spark, messages(spark, tables_dir).join(kept, ["group_name", "message_id"], "left_semi"), "poll")
+
+
+def _texted(spark, tables_dir):
+    """One copy of each message with text, without reply context."""
+    copies = ingest.chosen_copies(_t(spark, tables_dir, "chat_messages"))
+    return copies.where(ingest.has_text(F.col("text")))
 
 
 def group_hour_counts(spark, tables_dir):
     """Messages per group and UTC hour."""
-    return ingest.group_hour_counts(messages(spark, tables_dir))
+    return ingest.group_hour_counts(_texted(spark, tables_dir))
 
 
 def completed_hours(spark, tables_dir):
     """Per UTC hour of counted-group messages: count and whether every counted group has moved past it."""
     lex = load_lexicon(spark, tables_dir)
-    return ingest.completed_hours(messages(spark, tables_dir), lex.groups)
+    return ingest.completed_hours(_texted(spark, tables_dir), lex.groups)
 
 
 def backfill_history(spark, tables_dir, as_of: str = AS_OF, days: int = 7):
     """Counted-group messages of the trailing days, keyed by hour, with the release gate."""
     lex = load_lexicon(spark, tables_dir)
-    return jobs.backfill_batches(messages(spark, tables_dir), lex.groups, as_of, days)
+    return _stored(spark, jobs.backfill_batches(messages(spark, tables_dir), lex.groups, as_of, days), "backfill")
 
 
 # ---- extraction -----------------------------------------------------------
@@ -145,9 +159,7 @@ def lookup_city(spark, tables_dir):
 def extract_reports(spark, tables_dir):
     """Structured reports extracted from the message table."""
     lex = load_lexicon(spark, tables_dir)
-    return extract.extract_reports(messages(spark, tables_dir), lex,
-                                   _t(spark, tables_dir, "checkpoint_aliases"),
-                                   _t(spark, tables_dir, "city_checkpoints"))
+    return _stored(spark, extract.extract_reports(messages(spark, tables_dir), lex), "reports")
 
 
 # ---- bus records ----------------------------------------------------------
@@ -175,13 +187,13 @@ def bloom_dedup_messages(spark, tables_dir, false_positive_rate: float = 0.01):
 
 
 def publish_messages(spark, tables_dir):
-    """Messages encoded as JSON records keyed by their group."""
-    return records.encode_messages(messages(spark, tables_dir))
+    """Publish the messages as JSON records keyed by their group."""
+    return _stored(spark, records.encode_messages(messages(spark, tables_dir)), "message-records")
 
 
 def publish_reports(spark, tables_dir):
-    """Stored reports encoded as unkeyed JSON records."""
-    return records.encode_reports(_t(spark, tables_dir, "reports"))
+    """Publish the stored reports as unkeyed JSON records."""
+    return _stored(spark, records.encode_reports(_t(spark, tables_dir, "reports")), "report-records")
 
 
 # ---- rollups --------------------------------------------------------------
@@ -205,8 +217,8 @@ def window_keys(spark, tables_dir):
 
 
 def rebuild_checkpoint_windows(spark, tables_dir):
-    """The hourly checkpoint window table recomputed from all stored reports."""
-    return rollups.checkpoint_windows(_t(spark, tables_dir, "reports"))
+    """Recompute the hourly checkpoint window table from all stored reports and store it."""
+    return _stored(spark, rollups.checkpoint_windows(_t(spark, tables_dir, "reports")), "windows")
 
 
 def window_counts(spark, tables_dir):
@@ -217,7 +229,9 @@ def window_counts(spark, tables_dir):
 
 def upsert_windows(spark, tables_dir):
     """The window table reduced to one current row per window id."""
-    return analysis.current_windows(_t(spark, tables_dir, "checkpoint_windows"))
+    emitted, root = _t(spark, tables_dir, "checkpoint_windows"), new_run_dir(spark, "upsert")
+    jobs.upsert_window_batch(emitted, f"{root}/windows", root)
+    return spark.read.parquet(f"{root}/windows").select(*analysis.current_windows(emitted).columns)
 
 
 # ---- analysis -------------------------------------------------------------

@@ -97,7 +97,8 @@ def archive_batch(messages: DataFrame, archive_path: str, batch_id: int | str) -
 def upsert_window_batch(batch: DataFrame, target_path: str, work_dir: str) -> None:
     """Merge a batch of window emissions into the window table by ``window_id``.
 
-    Only the start dates the batch touches are read, merged (the newest
+    Only the start dates that the batch touches, or that hold its windows so far,
+    are read, merged (the newest
     version per window id wins; values replace, never add), staged under
     ``work_dir`` and then swapped in with dynamic partition overwrite.
     """
@@ -105,8 +106,11 @@ def upsert_window_batch(batch: DataFrame, target_path: str, work_dir: str) -> No
     batch = batch.select(*analysis.WINDOW_VALUE_COLUMNS)
     merged_input = batch
     if path_exists(spark, target_path):
-        dates = [r[0] for r in batch.select(utc_date(F.col("start_time"))).distinct().collect()]
-        current = (spark.read.parquet(target_path).where(F.col("start_date").isin(dates))
+        table = spark.read.parquet(target_path)
+        # a window can have been stored under another start date before
+        held = table.join(batch.select("window_id").distinct(), "window_id", "left_semi").select("start_date")
+        dates = [r[0] for r in batch.select(utc_date(F.col("start_time"))).union(held).distinct().collect()]
+        current = (table.where(F.col("start_date").isin(dates))
                    .select(*analysis.WINDOW_VALUE_COLUMNS))
         merged_input = current.unionByName(batch)
     merged = analysis.current_windows(merged_input).withColumn(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +37,16 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts go below it, so
-    they survive the loss of any executor. Raises when the setting is absent:
-    a machine-local folder is never a safe default on a cluster.
+    they survive the loss of any executor. Where the setting is absent, a
+    single-machine session gets a folder of its own and keeps it; a cluster
+    session raises, as a machine-local folder is no safe default there.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="waypulse-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return value.rstrip("/")

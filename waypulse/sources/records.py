@@ -91,15 +91,15 @@ def decode_message_frame(df: DataFrame, value_col: str = "value", keep: list[str
     tokens = tokenised.select(*keep, "_ok", *[_field_token(F.col("_pairs"), name).alias(f"_t_{name}")
                                               for name in FIELD_TOKENS])
     ok = F.col("_ok")
-    return tokens.select(
-        *keep,
+    # emitted by a generator, which keeps later filters from decoding each field again
+    return tokens.select(*keep, F.inline(F.array(F.struct(
         F.when(ok, _string_value(F.col("_t_group"))).alias("group_name"),
         F.when(ok, parse_iso_instant(_string_value(F.col("_t_sentTime")))).alias("sent_time"),
         F.when(ok, _string_value(F.col("_t_text"))).alias("text"),
         F.when(ok, _bool_value(F.col("_t_isAdmin"))).alias("is_admin"),
         F.when(ok, _bool_value(F.col("_t_isReply"))).alias("is_reply"),
         F.when(ok, _long_value(F.col("_t_messageId"))).alias("message_id"),
-    )
+    ))))
 
 
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
