@@ -1,4 +1,4 @@
-"""Near-duplicate groups: MinHash bands propose links, full shingle sets confirm them."""
+"""Near-duplicate groups: MinHash bands propose links, signatures screen them, full shingle sets confirm them."""
 
 from __future__ import annotations
 
@@ -15,13 +15,13 @@ from waypulse.llm.components import connected_components
 from waypulse.llm.hashing import chunks, mix, shingle_hashes, word_hashes
 from waypulse.llm.scratch import Scratch
 
-SIGNATURE = "doc_id long, n_shingles long, set_digest binary, bands array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_digest binary, bands array<long>, sketch array<long>"
 SETS = "doc_id long, shingles array<long>"
 
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """Shingle length, link threshold in percent, and the banding.
+    """Shingle length, link threshold in percent, and the banding (bands * rows is a multiple of 64).
 
     With 64 bands of 8 minima a pair at similarity 0.8 shares no band with
     probability (1 - 0.8**8)**64, about 8 in a million; closer pairs less. Long
@@ -45,8 +45,8 @@ def _shingle_sets(texts: list[str | None], k: int) -> list[np.ndarray]:
     return out
 
 
-def _band_keys(sets: list[np.ndarray], settings: MinHashSettings) -> np.ndarray:
-    """One key per text and band, made from the band's hash minima."""
+def _minima(sets: list[np.ndarray], settings: MinHashSettings) -> np.ndarray:
+    """The smallest value of each universal hash function (rows) over each set (columns)."""
     rng = np.random.default_rng(settings.seed)
     n = settings.bands * settings.rows
     factors = rng.integers(0, 2**31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -68,13 +68,37 @@ def _band_keys(sets: list[np.ndarray], settings: MinHashSettings) -> np.ndarray:
         starts = np.concatenate(([0], sizes[:len(group) - 1]))
         for i in range(n):
             minima[i, group] = np.minimum.reduceat(joined * factors[i] + offsets[i], starts)
-    by_band = minima.reshape(settings.bands, settings.rows, len(sets))
-    keys = np.arange(1, settings.bands + 1, dtype=np.uint64)[:, None] * np.ones(len(sets), dtype=np.uint64)
+    return minima
+
+
+def _band_keys(minima: np.ndarray, settings: MinHashSettings) -> np.ndarray:
+    """One key per text and band, made from the band's hash minima."""
+    by_band = minima.reshape(settings.bands, settings.rows, -1)
+    keys = np.arange(1, settings.bands + 1, dtype=np.uint64)[:, None] * np.ones(minima.shape[1], dtype=np.uint64)
     for row in range(settings.rows):
         keys = mix(keys * np.uint64(3) + by_band[:, row])
     return keys.T
 
 
+def _sketches(minima: np.ndarray) -> np.ndarray:
+    """One mixed bit of every minimum, packed into 64-bit words, per text."""
+    bits = np.stack([(mix(row.astype(np.uint64)) & np.uint64(1)).astype(np.uint8) for row in minima], axis=1)
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _sketches_agree(settings: MinHashSettings) -> str:
+    """SQL condition that the sketches of ``l`` and ``r`` allow a link.
+
+    Bits of texts at similarity s differ with probability (1 - s) / 2. Six
+    standard deviations above the count expected at the threshold are allowed,
+    so a true link fails about once in ten million.
+    """
+    n = settings.bands * settings.rows
+    p = (1 - settings.similarity_pct / 100) / 2
+    differing = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(n // 64))
+    return f"{differing} <= {int(n * p + 6 * (n * p * (1 - p)) ** 0.5)}"
+
+
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
     flat = np.concatenate(rows) if rows else np.zeros(0, dtype=np.uint64)
@@ -92,16 +116,17 @@ def _batches(make: Callable[[pa.Array, list], pa.RecordBatch]):
 
 
 def signatures(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Set size, set digest and band keys of every text; no bands for texts without words."""
+    """Set size, set digest, band keys and sketch of every text; no bands for texts without words."""
     def make(ids: pa.Array, texts: list) -> pa.RecordBatch:
         sets = _shingle_sets(texts, settings.shingle_words)
-        keys = _band_keys(sets, settings)
+        minima = _minima(sets, settings)
+        keys = _band_keys(minima, settings)
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                       pa.binary()),
-             _lists([k if len(s) else k[:0] for k, s in zip(keys, sets)])],
-            names=["doc_id", "n_shingles", "set_digest", "bands"])
+             _lists([k if len(s) else k[:0] for k, s in zip(keys, sets)]), _lists(list(_sketches(minima)))],
+            names=["doc_id", "n_shingles", "set_digest", "bands", "sketch"])
     return docs.select("doc_id", "text").mapInArrow(_batches(make), SIGNATURE)
 
 
@@ -151,15 +176,15 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     Texts with equal sets are one node. Each is first compared with the smallest
     document that it shares a band bucket with. Buckets that then still hold
     several components compare their members with their own first document,
-    and what is still apart is compared pairwise across components. So no link
-    that a band proposes is lost, and members already joined are not paired.
+    and of what is still apart, the pairs across components whose signatures
+    allow a link are compared. Members already joined are not paired.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = scratch.save(signatures(docs, settings))
     nodes = (signed.where("set_digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_digest")
-             .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")))
+             .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first")))
     members = nodes.select(F.col("first.doc_id").alias("doc_id"), F.col("first.n_shingles").cast("int").alias("n"),
                            F.explode("first.bands").alias("bucket"))
     shared = (members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
@@ -178,10 +203,12 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
              .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
     components = _extended(components, _confirm(stars, sets, pct), scratch)
 
-    rest = scratch.save(_undecided(buckets, components).where("doc_id != leader"))
+    sketches = nodes.select(F.col("first.doc_id").alias("doc_id"), F.col("first.sketch").alias("sketch"))
+    rest = scratch.save(_undecided(buckets, components).where("doc_id != leader").join(sketches, "doc_id"))
     across = (rest.alias("l").join(rest.alias("r"), F.expr(f"""
                   l.bucket = r.bucket AND l.component < r.component
-                  AND l.n * 100 >= r.n * {pct} AND r.n * 100 >= l.n * {pct}"""))
+                  AND l.n * 100 >= r.n * {pct} AND r.n * 100 >= l.n * {pct}
+                  AND {_sketches_agree(settings)}"""))
               .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
     components = _extended(components, _confirm(across, sets, pct), scratch)
 
