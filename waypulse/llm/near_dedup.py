@@ -15,7 +15,8 @@ from waypulse.llm.components import connected_components
 from waypulse.llm.hashing import chunks, mix, shingle_hashes, word_hashes
 from waypulse.llm.scratch import Scratch
 
-SIGNATURE = "doc_id long, n_shingles long, set_digest binary, bands array<long>, sketch array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_digest binary, bands array<long>, sketch array<long>, parity array<long>"
+PARITY_BITS = 1024
 SETS = "doc_id long, shingles array<long>"
 
 
@@ -86,17 +87,28 @@ def _sketches(minima: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def _sketches_agree(settings: MinHashSettings) -> str:
-    """SQL condition that the sketches of ``l`` and ``r`` allow a link.
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``PARITY_BITS`` places, per text."""
+    odd = [np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1 for s in sets]
+    return np.packbits(np.array(odd, dtype=np.uint8).reshape(-1, PARITY_BITS), axis=1).view(np.uint64)
 
-    Bits of texts at similarity s differ with probability (1 - s) / 2. Six
-    standard deviations above the count expected at the threshold are allowed,
-    so a true link fails about once in ten million.
+
+def _signatures_agree(settings: MinHashSettings) -> str:
+    """SQL condition that the signatures of ``l`` and ``r`` allow a link.
+
+    Sketch bits of texts at similarity s differ with probability (1 - s) / 2.
+    Six standard deviations above the count expected at the threshold are
+    allowed, so a true link fails about once in ten million. Parities differ in
+    at most as many places as there are shingles in only one of the texts, which
+    the threshold bounds exactly; this tells short texts apart near the threshold.
     """
     n = settings.bands * settings.rows
     p = (1 - settings.similarity_pct / 100) / 2
-    differing = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(n // 64))
-    return f"{differing} <= {int(n * p + 6 * (n * p * (1 - p)) ** 0.5)}"
+    def differing(column: str, bits: int) -> str:
+        return " + ".join(f"bit_count(l.{column}[{i}] ^ r.{column}[{i}])" for i in range(bits // 64))
+    return f"""{differing("sketch", n)} <= {int(n * p + 6 * (n * p * (1 - p)) ** 0.5)}
+               AND ({differing("parity", PARITY_BITS)}) * {100 + settings.similarity_pct}
+                   <= (l.n + r.n) * {100 - settings.similarity_pct}"""
 
 
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -116,7 +128,7 @@ def _batches(make: Callable[[pa.Array, list], pa.RecordBatch]):
 
 
 def signatures(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Set size, set digest, band keys and sketch of every text; no bands for texts without words."""
+    """Set size, digest, band keys, sketch and parities of every text; no bands for texts without words."""
     def make(ids: pa.Array, texts: list) -> pa.RecordBatch:
         sets = _shingle_sets(texts, settings.shingle_words)
         minima = _minima(sets, settings)
@@ -125,8 +137,9 @@ def signatures(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
             [ids, pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                       pa.binary()),
-             _lists([k if len(s) else k[:0] for k, s in zip(keys, sets)]), _lists(list(_sketches(minima)))],
-            names=["doc_id", "n_shingles", "set_digest", "bands", "sketch"])
+             _lists([k if len(s) else k[:0] for k, s in zip(keys, sets)]), _lists(list(_sketches(minima))),
+             _lists(list(_parities(sets)))],
+            names=["doc_id", "n_shingles", "set_digest", "bands", "sketch", "parity"])
     return docs.select("doc_id", "text").mapInArrow(_batches(make), SIGNATURE)
 
 
@@ -184,7 +197,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = scratch.save(signatures(docs, settings))
     nodes = (signed.where("set_digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_digest")
-             .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first")))
+             .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch", "parity")).alias("first")))
     members = nodes.select(F.col("first.doc_id").alias("doc_id"), F.col("first.n_shingles").cast("int").alias("n"),
                            F.explode("first.bands").alias("bucket"))
     shared = (members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
@@ -203,12 +216,12 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
              .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
     components = _extended(components, _confirm(stars, sets, pct), scratch)
 
-    sketches = nodes.select(F.col("first.doc_id").alias("doc_id"), F.col("first.sketch").alias("sketch"))
+    sketches = nodes.select("first.doc_id", "first.sketch", "first.parity")
     rest = scratch.save(_undecided(buckets, components).where("doc_id != leader").join(sketches, "doc_id"))
     across = (rest.alias("l").join(rest.alias("r"), F.expr(f"""
                   l.bucket = r.bucket AND l.component < r.component
                   AND l.n * 100 >= r.n * {pct} AND r.n * 100 >= l.n * {pct}
-                  AND {_sketches_agree(settings)}"""))
+                  AND {_signatures_agree(settings)}"""))
               .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
     components = _extended(components, _confirm(across, sets, pct), scratch)
 
