@@ -19,7 +19,7 @@ from waypulse.llm.decontaminate import benchmark_leaks, drop_leaking
 from waypulse.llm.fingerprints import compare_fingerprints, winnow
 from waypulse.llm.gru import Network
 from waypulse.llm.licenses import known_licenses, scan_licenses
-from waypulse.llm.near_dedup import MinHashSettings, drop_near_duplicates, near_duplicates
+from waypulse.llm.near_dedup import MinHashSettings, _parities, drop_near_duplicates, near_duplicates
 from waypulse.llm.packing import pack_documents, plan_sequences
 from waypulse.llm.pii import pseudonymise
 from waypulse.llm.scratch import Scratch
@@ -37,6 +37,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common, apart", [(0, 0), (1, 1), (80, 20), (4000, 900), (50_000, 3000)])
+def test_parities_never_overstate_the_difference(common, apart):
+    values = np.random.default_rng(common).integers(0, 2**64, common + apart, dtype=np.uint64)
+    a, b = _parities([values[:common + apart // 2], np.concatenate([values[:common], values[common + apart // 2:]])])
+    assert np.bitwise_count(a ^ b).sum() <= apart
+
+
 def test_chain_of_links_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges, Scratch(spark, "test")).collect()}
