@@ -24,18 +24,34 @@ EQUIVALENT = {
 }
 
 
-def canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, in one spelling, words one space apart."""
+def _words(text: Column) -> Column:
+    """Lower case without copyright lines and punctuation, words one space apart."""
     kept = F.regexp_replace(text, r"(?im)^[\s*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", " ")
     kept = F.regexp_replace(kept, r"(?im)^\s*all rights reserved\.?\s*$", " ")
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    return F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "))
+
+
+def _one_spelling(words: Column) -> Column:
+    plain = F.concat(F.lit(" "), words, F.lit(" "))
     for spelling, common in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {common} "))
     return F.trim(plain)
 
 
+def canonical(text: Column) -> Column:
+    """The text's words without copyright lines, case and punctuation, in one spelling."""
+    return _one_spelling(_words(text))
+
+
+def _openings(forms: DataFrame) -> list[str]:
+    """First words, in any spelling, of the texts whose canonical forms are given."""
+    found = {r.word for r in forms.select(F.substring_index("form", " ", 1).alias("word")).distinct().collect()}
+    return sorted(found | {spelling.split()[0] for spelling, common in EQUIVALENT.items() if common.split()[0] in found})
+
+
 def _digest(text: Column) -> Column:
-    return F.sha2(F.encode(text, "UTF-8"), 256)
+    # never null, so a join on it adds no null check that would hash every text a second time
+    return F.coalesce(F.sha2(F.encode(text, "UTF-8"), 256), F.lit(""))
 
 
 def known_licenses(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame:
@@ -54,15 +70,19 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     ``document``, ``paragraph`` (between empty lines) or ``line``, ``place`` its
     number from 0. A text is reported at its widest scope only. Null and empty
     texts match nothing; repeated document rows give repeated rows, and known
-    texts with equal canonical forms are reported once per licence.
+    texts with equal canonical forms are reported once per licence. ``licenses``
+    is a reference list: the first words of its texts are held in the plan.
     """
-    known = (licenses.where("license_id IS NOT NULL").select("license_id", canonical(F.col("text")).alias("form"))
-             .where("form != ''").select("license_id", _digest(F.col("form")).alias("digest")).distinct())
+    forms = licenses.where("license_id IS NOT NULL").select("license_id", canonical(F.col("text")).alias("form")).where("form != ''")
+    known = forms.select("license_id", _digest(F.col("form")).alias("digest")).distinct()
     text = F.col("text").cast("string")
     parts = lambda scope, items: F.transform(items, lambda t, i: F.struct(F.lit(scope).alias("scope"), i.alias("place"), t.alias("part")))
     paragraphs, lines = F.split(text, r"\n[ \t\r]*\n\s*"), F.split(text, r"\n")
     units = F.concat(parts("document", F.array(text)), F.when(F.size(paragraphs) > 1, parts("paragraph", paragraphs)).otherwise(F.array()),
                      F.when(F.size(lines) > F.size(paragraphs), parts("line", lines)).otherwise(F.array()))
+    # spellings are evened out only where the first word allows a match
     found = (docs.select("doc_id", F.inline(units)).where("part != ''")
-             .select("doc_id", "scope", "place", _digest(canonical(F.col("part"))).alias("digest")))
+             .select("doc_id", "scope", "place", _words(F.col("part")).alias("words"))
+             .where(F.substring_index("words", " ", 1).isin(_openings(forms)))
+             .select("doc_id", "scope", "place", _digest(_one_spelling(F.col("words"))).alias("digest")))
     return found.join(known, "digest").select("doc_id", "scope", "place", "license_id", "digest")
