@@ -97,6 +97,20 @@ def test_report_records_round_trip(spark, small_dir):
     assert spark_rows(decoded.select(*cols)) == spark_rows(reports.select(*cols))
 
 
+def test_report_fields_of_other_types_are_null(spark):
+    # payloads made up for the test
+    payloads = ['{"group": 5, "checkpoint": {"a": 1}, "status": "open", "pos": "3", "messageId": 7, "extra": [{"b": null}]}',
+                '{"group": "g", "pos": 2.5, "messageId": true, "isAdmin": "true", "city": null}',
+                '{"group": "g"} tail', '{"group": "g"}, {"group": "h"}', '{"group": ', '[]', '', None,
+                ' {"group": " g\\u00e9 ", "pos": 4, "isAdmin": false, "sentTime": "2024-01-02T03:04:05+00:00"} ']
+    rows = spark.createDataFrame(list(enumerate(payloads)), "n int, value string").select(
+        "n", *records.decode_report_payload(F.col("value"))).orderBy("n").collect()
+    found = [{k: v for k, v in r.asDict().items() if v is not None and k not in ("n", "sent_time")} for r in rows]
+    assert found == [{"status": "open", "message_id": 7}, {"group_name": "g"}, {}, {}, {}, {}, {}, {},
+                     {"group_name": " g\u00e9 ", "pos": 4, "is_admin": False}]
+    assert [r.n for r in rows if r.sent_time] == [8]
+
+
 def test_extraction_and_message_jobs_write_and_publish(spark, scratch, small_dir):
     from waypulse.lexicon import load_lexicon
     from waypulse.plans import catalog

@@ -54,20 +54,6 @@ MESSAGE_PAYLOAD = T.StructType([
     T.StructField("messageId", T.LongType()),
 ])
 
-# Payload of the structured report topic, in its wire field names.
-REPORT_PAYLOAD = T.StructType([
-    T.StructField("group", T.StringType()),
-    T.StructField("sentTime", T.StringType()),
-    T.StructField("isAdmin", T.BooleanType()),
-    T.StructField("checkpoint", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("direction", T.StringType()),
-    T.StructField("messageId", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("report_id", T.StringType()),
-])
-
 COUNTER_COLUMNS = ["open_enter", "traffic_enter", "closed_enter",
                    "open_exit", "traffic_exit", "closed_exit"]
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypulse.functions.time import parse_iso_instant, utc_format
-from waypulse.schemas import REPORT_PAYLOAD
 
 MESSAGE_TOPIC = "inbound-messages"
 REPORT_TOPIC = "parsed-reports"
@@ -120,20 +119,30 @@ def drop_incomplete(decoded: DataFrame) -> DataFrame:
     return decoded.where(cond)
 
 
+#: Fields of a report's JSON payload, with their column and its type.
+_REPORT_FIELDS = {
+    "group": ("group_name", "string"), "sentTime": ("sent_time", "string"), "isAdmin": ("is_admin", "boolean"),
+    "checkpoint": ("checkpoint", "string"), "city": ("city", "string"), "status": ("status", "string"),
+    "direction": ("direction", "string"), "messageId": ("message_id", "bigint"), "pos": ("pos", "int"),
+}
+
+
 def decode_report_payload(value: Column) -> list[Column]:
-    """Typed report columns from a JSON payload; unknown fields ignored, nulls kept."""
-    parsed = F.from_json(value.cast("string"), REPORT_PAYLOAD, {"mode": "PERMISSIVE"})
-    return [
-        parsed.getField("group").alias("group_name"),
-        parse_iso_instant(parsed.getField("sentTime")).alias("sent_time"),
-        parsed.getField("isAdmin").alias("is_admin"),
-        parsed.getField("checkpoint").alias("checkpoint"),
-        parsed.getField("city").alias("city"),
-        parsed.getField("status").alias("status"),
-        parsed.getField("direction").alias("direction"),
-        parsed.getField("messageId").alias("message_id"),
-        parsed.getField("pos").alias("pos"),
-    ]
+    """Typed report columns from a JSON payload; unknown fields ignored, nulls kept.
+
+    A value of another JSON type gives null, and so does every field of a
+    payload that is not one JSON object. The payload is read as the only item
+    of a list, as text after the object would otherwise go unnoticed.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(items, "$[1]", "variant").isNull()
+    columns = []
+    for field, (name, kind) in _REPORT_FIELDS.items():
+        item = F.try_variant_get(items, f"$[0].{field}", "variant")
+        json_type = "BIGINT" if kind == "int" else kind.upper()
+        typed = F.when(alone & (F.schema_of_variant(item) == json_type), F.try_variant_get(item, "$", kind))
+        columns.append((parse_iso_instant(typed) if name == "sent_time" else typed).alias(name))
+    return columns
 
 
 def decode_reports(records: DataFrame) -> DataFrame:
