@@ -152,6 +152,17 @@ def test_licences_match_in_other_spelling(spark, odd_docs):
     assert scan_licenses(odd_docs, known.limit(0)).count() == 0
 
 
+def test_licence_among_other_text_is_found(spark):
+    known = known_licenses(spark)
+    mit = next(r.text for r in known.collect() if r.license_id == "MIT" and r.text.startswith("Permission")).strip()
+    readme = f"# Tool\n\nIt works.\n\n## License\n\nCopyright (c) 2020 Someone\n\n{mit}\n\nThanks to all."
+    source = "/*\n" + "".join(f" * {line}\n" for line in mit.replace(", ", ",\n").split("\n")) + " */\nint main;\n"
+    notice = "a\nb\n\nThis work is licensed under the GNU General Public License, version 3.\n\nc"
+    docs = spark.createDataFrame([(1, readme), (2, source), (3, notice), (4, mit + " not")], "doc_id int, text string")
+    found = sorted((r.doc_id, r.scope, r.place, r.license_id) for r in scan_licenses(docs, known).collect())
+    assert found == [(1, "paragraph", 4, "MIT"), (2, "line", 1, "MIT"), (3, "paragraph", 1, "GPL-3.0-only")]
+
+
 def test_toxicity_learns_unseen_inflections(spark, odd_docs):
     # made-up insults: one stem with changing endings
     rng = random.Random(1)

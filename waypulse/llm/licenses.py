@@ -1,11 +1,17 @@
-"""Finds known licence texts by the digest of their canonical form."""
+"""Finds known licence texts by the words of their canonical form."""
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Iterator
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 KNOWN_TEXTS = Path(__file__).with_name("license_texts")
 #: Spellings that licence comparison treats as equal, each written as the second.
@@ -19,39 +25,84 @@ EQUIVALENT = {
     "maximise": "maximize", "modelled": "modeled", "modelling": "modeling", "offence": "offense",
     "optimise": "optimize", "organisation": "organization", "organise": "organize", "practise": "practice",
     "programme": "program", "realise": "realize", "recognise": "recognize", "signalling": "signaling",
-    "utilisation": "utilization", "whilst": "while", "wilful": "willful", "noncommercial": "non commercial",
-    "copyright holder": "copyright owner", "copyright holders": "copyright owners", "https": "http",
+    "utilisation": "utilization", "whilst": "while", "wilful": "willful", "https": "http",
 }
-
-
-def _words(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, words one space apart."""
-    kept = F.regexp_replace(text, r"(?im)^[\s*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", " ")
-    kept = F.regexp_replace(kept, r"(?im)^\s*all rights reserved\.?\s*$", " ")
-    return F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "))
-
-
-def _one_spelling(words: Column) -> Column:
-    plain = F.concat(F.lit(" "), words, F.lit(" "))
-    for spelling, common in EQUIVALENT.items():
-        plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {common} "))
-    return F.trim(plain)
-
-
-def canonical(text: Column) -> Column:
-    """The text's words without copyright lines, case and punctuation, in one spelling."""
-    return _one_spelling(_words(text))
-
-
-def _openings(forms: DataFrame) -> list[str]:
-    """First words, in any spelling, of the texts whose canonical forms are given."""
-    found = {r.word for r in forms.select(F.substring_index("form", " ", 1).alias("word")).distinct().collect()}
-    return sorted(found | {spelling.split()[0] for spelling, common in EQUIVALENT.items() if common.split()[0] in found})
-
-
-def _digest(text: Column) -> Column:
-    # never null, so a join on it adds no null check that would hash every text a second time
-    return F.coalesce(F.sha2(F.encode(text, "UTF-8"), 256), F.lit(""))
+#: The same for pairs of words, which may stand on two lines.
+_PAIRS = ((re.compile(r"\bcopyright([\W_]+)holder(s?)\b"), r"copyright\1owner\2"),
+          (re.compile(r"\bnon([\W_]+)commercial\b"), r"noncommercial\1"))
+_COPYRIGHT = re.compile(r"^[ \t\r*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$", re.M)
+_RESERVED = re.compile(r"^[ \t\r*#/;-]*all rights reserved\.?[ \t\r]*$", re.M)
+_WORD = re.compile(r"[^\W_]+")
+_EMPTY_LINE = re.compile(r"\n[ \t\r]*\n\s*")
+
+
+def canonical_lines(text: str) -> list[list[str]]:
+    """The words of each line without copyright lines, case and punctuation, in one spelling."""
+    text = _RESERVED.sub("", _COPYRIGHT.sub("", text.lower()))
+    for pair, common in _PAIRS:
+        text = pair.sub(common, text)
+    return [[EQUIVALENT.get(word, word) for word in _WORD.findall(line)] for line in text.split("\n")]
+
+
+class KnownTexts:
+    """Looks up runs of whole lines among known texts."""
+
+    def __init__(self, texts: list[tuple[str, str]]) -> None:
+        licenses = defaultdict(set)
+        for license_id, text in texts:
+            licenses[tuple(word for line in canonical_lines(text) for word in line)].add(license_id)
+        licenses.pop((), None)
+        self.by_first_word = defaultdict(list)
+        for form in sorted(licenses, key=len, reverse=True):
+            digest = hashlib.sha256(" ".join(form).encode()).hexdigest()
+            self.by_first_word[form[0]].append((list(form), sorted(licenses[form]), digest))
+        # a text can only be held where its longest word is, in some spelling
+        longest = {max(form, key=lambda word: (len(word), word)) for form in licenses}
+        others = {"holder": "owner", "holders": "owners", "commercial": "noncommercial"} | EQUIVALENT
+        self.telling = sorted(longest | {spelling for spelling, common in others.items() if common in longest})
+
+    def find(self, text: str) -> Iterator[tuple[str, int, str, str]]:
+        """``scope, place, license_id, digest`` of the known texts held, the longest at each line."""
+        lowered = text.lower()
+        if not any(word in lowered for word in self.telling):
+            return
+        words, lines, starts = [], [], []
+        for number, line in enumerate(canonical_lines(text)):
+            if line:
+                lines.append(number)
+                starts.append(len(words))
+                words += line
+        line_at = {start: i for i, start in enumerate([*starts, len(words)])}
+        paragraphs, free = None, 0
+        for i, start in enumerate(starts):
+            if start < free:
+                continue
+            for form, license_ids, digest in self.by_first_word.get(words[start], ()):
+                after = line_at.get(start + len(form))
+                if after is None or words[start:start + len(form)] != form:
+                    continue
+                free = start + len(form)
+                paragraphs = paragraphs or _paragraph_numbers(text)
+                at = [paragraphs[n] for n in lines]
+                if i == 0 and after == len(lines):
+                    scope, place = "document", 0
+                elif (i == 0 or at[i - 1] != at[i]) and (after == len(lines) or at[after - 1] != at[after]):
+                    scope, place = "paragraph", at[i]
+                else:
+                    scope, place = "line", lines[i]
+                yield from ((scope, place, license_id, digest) for license_id in license_ids)
+                break
+
+
+def _paragraph_numbers(text: str) -> list[int]:
+    """For each line the number of the paragraph that it lies in."""
+    numbers = []
+    at = 0
+    for paragraph, gap in enumerate([*_EMPTY_LINE.finditer(text), None]):
+        end = gap.end() if gap else len(text) + 1
+        numbers += [paragraph] * (text.count("\n", at, end) + (gap is None))
+        at = end
+    return numbers
 
 
 def known_licenses(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame:
@@ -64,25 +115,29 @@ def known_licenses(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
-    """One row per known text that a document is, or holds as a line or paragraph of its own.
+    """One row per known text that a document is, or holds as a run of whole lines.
 
     Returns ``doc_id, scope, place, license_id, digest``; ``scope`` is
-    ``document``, ``paragraph`` (between empty lines) or ``line``, ``place`` its
-    number from 0. A text is reported at its widest scope only. Null and empty
-    texts match nothing; repeated document rows give repeated rows, and known
-    texts with equal canonical forms are reported once per licence. ``licenses``
-    is a reference list: the first words of its texts are held in the plan.
+    ``document``, ``paragraph`` (one or more, between empty lines) or ``line``
+    (one or more), ``place`` the number of the first from 0. Comment marks and
+    line breaks do not matter. A text is reported at its widest scope only, and
+    not again for a shorter known text inside it. Null and empty texts match
+    nothing; repeated document rows give repeated rows, and known texts with
+    equal canonical forms are reported once per licence. ``licenses`` is a
+    reference list, held in memory.
     """
-    forms = licenses.where("license_id IS NOT NULL").select("license_id", canonical(F.col("text")).alias("form")).where("form != ''")
-    known = forms.select("license_id", _digest(F.col("form")).alias("digest")).distinct()
-    text = F.col("text").cast("string")
-    parts = lambda scope, items: F.transform(items, lambda t, i: F.struct(F.lit(scope).alias("scope"), i.alias("place"), t.alias("part")))
-    paragraphs, lines = F.split(text, r"\n[ \t\r]*\n\s*"), F.split(text, r"\n")
-    units = F.concat(parts("document", F.array(text)), F.when(F.size(paragraphs) > 1, parts("paragraph", paragraphs)).otherwise(F.array()),
-                     F.when(F.size(lines) > F.size(paragraphs), parts("line", lines)).otherwise(F.array()))
-    # spellings are evened out only where the first word allows a match
-    found = (docs.select("doc_id", F.inline(units)).where("part != ''")
-             .select("doc_id", "scope", "place", _words(F.col("part")).alias("words"))
-             .where(F.substring_index("words", " ", 1).isin(_openings(forms)))
-             .select("doc_id", "scope", "place", _digest(_one_spelling(F.col("words"))).alias("digest")))
-    return found.join(known, "digest").select("doc_id", "scope", "place", "license_id", "digest")
+    known = KnownTexts([tuple(r) for r in licenses.where("license_id IS NOT NULL AND text IS NOT NULL").select("license_id", "text").collect()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(at, *row) for at, text in enumerate(batch.column("text").to_pylist()) if text for row in known.find(text)]
+            at, scope, place, license_id, digest = zip(*found) if found else [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(scope, pa.string()), pa.array(place, pa.int32()),
+                 pa.array(license_id, pa.string()), pa.array(digest, pa.string())],
+                names=["doc_id", "scope", "place", "license_id", "digest"])
+
+    found = StructType([StructField("doc_id", docs.schema["doc_id"].dataType)])
+    for name, kind in (("scope", "string"), ("place", "integer"), ("license_id", "string"), ("digest", "string")):
+        found = found.add(name, kind)
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, found)
