@@ -18,7 +18,7 @@ from waypulse.llm.components import connected_components
 from waypulse.llm.decontaminate import benchmark_leaks, drop_leaking
 from waypulse.llm.fingerprints import compare_fingerprints, winnow
 from waypulse.llm.gru import Network
-from waypulse.llm.licenses import known_licenses, scan_licenses
+from waypulse.llm.licenses import KNOWN_TEXTS, KnownTexts, known_licenses, scan_licenses
 from waypulse.llm.near_dedup import MinHashSettings, _parities, drop_near_duplicates, near_duplicates
 from waypulse.llm.packing import pack_documents, plan_sequences
 from waypulse.llm.pii import pseudonymise
@@ -152,6 +152,22 @@ def test_licences_match_in_other_spelling(spark, odd_docs):
     assert scan_licenses(odd_docs, known.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("license_id, opening", [
+    ("Apache-2.0", "Apache License"), ("GPL-2.0-only", "GNU GENERAL"), ("GPL-3.0-only", "GNU GENERAL"), ("LGPL-2.1-only", "GNU LESSER"),
+    ("MPL-2.0", "Mozilla"), ("BSD-2-Clause", "Redistribution"), ("BSD-3-Clause", "Redistribution"), ("CC0-1.0", "Creative Commons")])
+def test_full_licence_texts_are_known(spark, license_id, opening):
+    known = [tuple(r) for r in known_licenses(spark).collect()]
+    text = max((text for i, text in known if i == license_id and text.strip().startswith(opening)), key=len)
+    assert len(text) > 1000 and [row[:3] for row in KnownTexts(known).find(text)] == [("document", 0, license_id)]
+
+
+def test_licence_headers_tell_versions_apart(spark):
+    known = KnownTexts([tuple(r) for r in known_licenses(spark).collect()])
+    notice = "This work is licensed under the GNU General Public License, version 2."
+    header = (KNOWN_TEXTS / "GPL-2.0-or-later@header.txt").read_text()
+    assert [row[2] for row in known.find(f"{notice}\n{header}\nmore")] == ["GPL-2.0-only", "GPL-2.0-or-later"]
+
+
 def test_licence_among_other_text_is_found(spark):
     known = known_licenses(spark)
     mit = next(r.text for r in known.collect() if r.license_id == "MIT" and r.text.startswith("Permission")).strip()
