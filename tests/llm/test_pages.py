@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from waypulse.llm.html_text import extract_text, main_text
 from waypulse.llm.scratch import Scratch
 from waypulse.llm.warc import describe_records, read_archive, write_archive
@@ -37,3 +39,12 @@ def test_article_without_surroundings(spark):
                                  "page_id long, url string, html string")
     got = {r.page_id: (r.text, r.n_chars) for r in extract_text(rows).collect()}
     assert got[2] == got[3] == got[4] == ("", 0) and got[5][0] == "plain <text"
+
+
+@pytest.mark.parametrize("page", [
+    '<html><head><title>t</title></head><body class="single has-sidebar"><div><p>{}</p></div></body></html>',
+    '<body id=search><main class="no-sidebar"><p>{}</p></main>', '<article class="post comments-open related"><p>{}</p></article>',
+    "<html><head><title>t</title><meta charset=utf-8><body><p>{}</p></body></html>", "<head><title>t</title><p>{}</p>", "<head><meta name=a>{}"])
+def test_containers_and_open_heads_keep_the_article(page):
+    story = "A long paragraph, with commas, and more than a few words in it."
+    assert main_text(page.format(story)) == story

@@ -23,11 +23,19 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold the article, and names that mark such parts of a page.
+#: Elements that never hold the article, and classes, ids and roles that mark such parts of a page.
 OUTSIDE = frozenset("nav footer aside form button select dialog menu head".split())
 BOILERPLATE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                         "disclaimer footer login menu modal nav navbar navigation newsletter notice pagination popup promo "
-                        "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+                        "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+                        "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area comments-section "
+                        "cookie-banner cookie-bar cookie-consent cookie-notice footer-widgets main-menu main-nav main-navigation nav-menu "
+                        "newsletter-signup page-footer popup-overlay post-navigation primary-sidebar promo-box related-articles "
+                        "related-links related-posts search-form share-buttons sidebar-left sidebar-right sidebar-widget site-footer "
+                        "site-navigation social-links social-media social-share sponsored-content widget-area complementary "
+                        "contentinfo".split())
+#: Elements that may hold the whole page or article, whatever their names say.
+CONTAINERS = frozenset("html body main article".split())
 #: An opening tag of the key ends an open element of the value.
 CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _PUNCTUATION = re.compile(r"[.,;:!?…،؟。、]")
@@ -36,8 +44,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?…،؟。、]")
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's place in a path, and whether it lies outside the article."""
     names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))).lower() if attributes else ""
-    words = set(re.split(r"[\s_-]+", names))
-    return (f"{tag}.{names}" if names else tag), tag in OUTSIDE or bool(words & BOILERPLATE)
+    marked = tag not in CONTAINERS and not BOILERPLATE.isdisjoint(names.replace("_", "-").split())
+    return (f"{tag}.{names}" if names else tag), tag in OUTSIDE or marked
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -48,6 +56,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
+        if text and stack and stack[-1][0] == "head":
+            stack.pop()
         if text and not any(outside for _, _, outside in stack):
             blocks.append((tuple(label for _, label, _ in stack), text))
 
@@ -69,7 +79,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if tag in VOID:
             continue
-        if stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ())):
+        # what may stand in a head is void or skipped as a whole, so any other element ends it
+        if stack and (stack[-1][0] in ("p", "head") or stack[-1][0] in CLOSES.get(tag, ())):
             stack.pop()
         label, outside = _label(tag, token[4])
         inside_article = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
