@@ -48,3 +48,10 @@ def test_article_without_surroundings(spark):
 def test_containers_and_open_heads_keep_the_article(page):
     story = "A long paragraph, with commas, and more than a few words in it."
     assert main_text(page.format(story)) == story
+
+
+def test_story_beside_article_teasers_is_kept():
+    story = "A long paragraph, with commas, and more than a few words in it, as stories have. " * 5
+    teasers = "".join(f"<article><h3>Teaser {i}</h3></article>" for i in range(6))
+    text = main_text(f"<body><div class=story><h1>Title</h1><p>{story}</p><p>{story}</p></div><section>{teasers}</section>")
+    assert text.split("\n\n")[:3] == ["Title", story.strip(), story.strip()]

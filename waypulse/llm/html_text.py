@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.02
+#: How much more the text counts that shares an article or main element with the page's strongest text.
+ARTICLE_BONUS = 5
 _TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|title|textarea)\b.*?(?:</\1\s*>|\Z)"
                      r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -97,11 +99,10 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     nodes are smoothed with those of the enclosing paths, so a heading or a
     list shares the weight of the text around it. Their product is the path's
     score; paths at least ``threshold`` times as strong as the best are content.
-    Where a page has an ``article`` or ``main`` element, only that is considered.
+    Where the best path lies in an ``article`` or ``main`` element, all paths in
+    it count more than those outside.
     """
     blocks = text_blocks(page or "")
-    marked = [b for b in blocks if any(re.match(r"(?:article|main)\b", label) for label in b[0])]
-    blocks = marked or blocks
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text in blocks:
         marks = len(_PUNCTUATION.findall(text))
@@ -116,6 +117,10 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         weights = [0.5**i for i in range(len(levels))]
         length, marks = (sum(w * level[k] / level[0] for w, level in zip(weights, levels)) / sum(weights) for k in (1, 2))
         scores[path] = length * (1 + marks)
+    best = max(scores, key=lambda path: (scores[path], path), default=())
+    depth = next((i for i, label in enumerate(best, 1) if label.split(".")[0] in ("article", "main")), None)
+    if depth:
+        scores = {path: score * (ARTICLE_BONUS if path[:depth] == best[:depth] else 1) for path, score in scores.items()}
     limit = threshold * max(scores.values(), default=0)
     return "\n\n".join(text for path, text in blocks if scores[path] >= limit)
 
