@@ -107,6 +107,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymise(df, "other key").first().text != new
 
 
+def test_numbers_without_a_card_checksum_stay(spark):
+    # made-up order numbers and a timestamp
+    text = "order 4111111111111112, 1234-5678-9012-3456 at 1735689600001"
+    docs = spark.createDataFrame([(text,), ("4111111111111111",)], "text string")
+    kept, card = (r.text for r in pseudonymise(docs, "key").collect())
+    assert kept == text and card != "4111111111111111"
+
+
 def test_every_date_of_a_century_has_its_own_pseudonym(spark):
     days = spark.range(36525).select(F.expr("cast(date_add(date'2000-01-01', cast(id as int)) as string)").alias("text"))
     assert pseudonymise(days, "key").where("text between '2000-01-01' and '2099-12-31'").distinct().count() == 36525

@@ -90,16 +90,16 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Permute all digits but the last; its distance from the right check digit stays.
+    """Permute all digits but the last, which becomes the new check digit.
 
-    Numbers with a valid checksum therefore become valid numbers, and only they.
+    A number whose own check digit is wrong is no card number and stays as it is.
     """
     def run(digits: Column) -> Column:
         body = digits.substr(F.lit(1), F.length(digits) - 1)
-        off = F.right(digits, F.lit(1)).cast("int") - _check_digit(body) + 10
-        return _let(permute_characters(body, key + "card"), lambda new: F.concat(
-            new, ((_check_digit(new) + off) % 10).cast("string")))
-    return _let(_let(F.regexp_replace(value, r"\D", ""), run), lambda new: _refill(value, new))
+        moved = _let(permute_characters(body, key + "card"), lambda new: F.concat(new, _check_digit(new).cast("string")))
+        valid = F.right(digits, F.lit(1)).cast("int") == _check_digit(body)
+        return F.when(valid, _let(moved, lambda new: _refill(value, new))).otherwise(value)
+    return _let(F.regexp_replace(value, r"\D", ""), run)
 
 
 def _phone(value: Column, key: str) -> Column:
