@@ -20,10 +20,11 @@ from waypulse.llm.fingerprints import compare_fingerprints, winnow
 from waypulse.llm.gru import Network
 from waypulse.llm.licenses import KNOWN_TEXTS, KnownTexts, known_licenses, scan_licenses
 from waypulse.llm.near_dedup import MinHashSettings, _parities, drop_near_duplicates, near_duplicates
-from waypulse.llm.packing import pack_documents, plan_sequences
+from waypulse.llm.packing import pack_documents, plan_sequences, token_pieces
 from waypulse.llm.pii import pseudonymise
 from waypulse.llm.scratch import Scratch
 from waypulse.llm.sharding import assign_shards
+from waypulse.llm.tokenize import load_encoding
 from waypulse.llm.toxicity import drop_toxic, score_toxicity
 
 
@@ -115,6 +116,18 @@ def test_numbers_without_a_card_checksum_stay(spark):
     assert kept == text and card != "4111111111111111"
 
 
+def test_special_tokens_in_texts_are_one_token(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # made-up texts with the vocabulary's special token in several places
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n\nb <|endoftext", "<|endoftext|>"]
+    tokenizer = Tokenizer.from_file(path)
+    for text in texts:
+        assert load_encoding(path).encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+    rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    want = {i: np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 2], dtype="<u4") for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in rows} == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in want.items()}
+
+
 def test_every_date_of_a_century_has_its_own_pseudonym(spark):
     days = spark.range(36525).select(F.expr("cast(date_add(date'2000-01-01', cast(id as int)) as string)").alias("text"))
     assert pseudonymise(days, "key").where("text between '2000-01-01' and '2099-12-31'").distinct().count() == 36525

@@ -30,6 +30,7 @@ PACKED = f"{PIECES}, sequence_id long, offset long"
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """Token pieces of every text, each followed by the end token.
 
+    A special token's string in a text is that one token, as in the vocabulary.
     Longer texts are cut into pieces of ``capacity`` tokens; the first piece
     takes the remainder.
     """
@@ -38,7 +39,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
         for batch in batches:
             rows, places = [], []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))

@@ -20,10 +20,10 @@ def _byte_symbols() -> dict[str, int]:
 
 @functools.cache
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary, read once per process; special tokens' strings are ordinary text."""
+    """The vocabulary with its special tokens, read once per process."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    symbols, special = _byte_symbols(), {t["content"] for t in content["added_tokens"]}
+    symbols, special = _byte_symbols(), {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(symbols[c] for c in word): i for word, i in content["model"]["vocab"].items()
              if word not in special}
-    return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
