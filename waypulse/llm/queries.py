@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waypulse.llm.decontaminate import benchmark_leaks
 from waypulse.llm.html_text import extract_text
+from waypulse.llm.jaccard_join import JoinSettings, similar_groups
 from waypulse.llm.licenses import known_licenses, scan_licenses
 from waypulse.llm.near_dedup import MinHashSettings, near_duplicates
 from waypulse.llm.packing import pack_documents
@@ -17,6 +18,7 @@ from waypulse.llm.scratch import Scratch
 from waypulse.llm.sharding import assign_shards
 from waypulse.llm.toxicity import score_toxicity
 from waypulse.llm.warc import describe_records, read_archive, write_archive
+from waypulse.llm.whitening import whiten
 
 SHARDS = 8
 #: Session setting with the secret key of the pseudonyms; the default is for trials only.
@@ -89,3 +91,13 @@ def shard_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymise_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with pseudonyms in place of personal numbers, dates and addresses."""
     return pseudonymise(table(spark, tables_dir, "documents"), pseudonym_key(spark))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in whitened coordinates, over the 32 leading components."""
+    return whiten(table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return similar_groups(table(spark, tables_dir, "documents"), JoinSettings(shingle_words=3, similarity_pct=90))
