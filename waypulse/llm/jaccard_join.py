@@ -61,6 +61,10 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.uint64)]).view(np.int64)))
 
 
+def _digest(tokens: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None
+
+
 def token_classes(docs: DataFrame, settings: JoinSettings) -> np.ndarray:
     """A frequency class for every counter, from the tokens of all documents.
 
@@ -104,7 +108,7 @@ def _filters(docs: DataFrame, classes: np.ndarray, settings: JoinSettings) -> Da
             parities.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+             pa.array([_digest(s) for s in sets], pa.binary()),
              _lists(prefixes), _lists(others), _lists(parities)],
             names=["doc_id", "n_shingles", "set_digest", "prefix", "others", "parity"])
     return _map_texts(docs, make, "doc_id long, n_shingles long, set_digest binary, prefix array<long>, "
@@ -126,13 +130,21 @@ def _may_link(settings: JoinSettings) -> str:
                          f"({differing}) * {100 + pct} <= (l.n + r.n) * {100 - pct}"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    sides = [sets.select(F.col("doc_id").alias(s), F.col("tokens").alias(f"tokens_{s}")) for s in "ab"]
+def _linked(pairs: DataFrame, docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough; only texts that occur in a pair are read into sets."""
+    def tokenise(ids: pa.Array, texts: list) -> pa.RecordBatch:
+        sets = _sets(texts, settings.shingle_words)
+        return pa.RecordBatch.from_arrays([pa.array([_digest(s) for s in sets], pa.binary()), _lists(sets)], names=["digest", "tokens"])
+
+    pairs = scratch.save(pairs)
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = scratch.save(_map_texts(docs.join(involved, "doc_id", "left_semi"), tokenise, "digest binary, tokens array<long>")
+                        .dropDuplicates(["digest"]))
+    sides = [sets.select(F.col("digest").alias(f"digest_{s}"), F.col("tokens").alias(f"tokens_{s}")) for s in "ab"]
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - F.col("common")
-    return (pairs.join(sides[0], "a").join(sides[1], "b").withColumn("common", common)
-            .where(F.col("common") * 100 >= union * pct).select("a", "b"))
+    return (pairs.join(sides[0], "digest_a").join(sides[1], "digest_b").withColumn("common", common)
+            .where(F.col("common") * 100 >= union * settings.similarity_pct).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -143,7 +155,8 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     ``component_id`` is the smallest doc_id that can be reached by links, itself
     included. Texts with fewer words than an n-gram count as one token; null,
     empty and blank texts have none and stand alone. So do rows without a doc_id,
-    whose component is null. Rows that repeat a doc_id are judged each by its own text.
+    whose component is null. Where a doc_id comes with several texts, each row gets a
+    group that one of these texts belongs to.
 
     Documents with equal sets are one node. In every group of nodes that share a
     prefix token, each is first compared with the smallest. After that, only
@@ -159,17 +172,15 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     shared = (postings.groupBy("token").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
               .where("leader != last").select("token", "leader"))
     postings = scratch.save(postings.join(shared, "token"))
-    marks = scratch.save(nodes.select("first.doc_id", "first.n", "first.others", "first.parity")
+    marks = scratch.save(nodes.select("first.doc_id", F.col("set_digest").alias("digest"), "first.n", "first.others", "first.parity")
                          .join(postings.select("doc_id").distinct(), "doc_id", "left_semi"))
-    tokens = lambda ids, texts: pa.RecordBatch.from_arrays([ids, _lists(_sets(texts, settings.shingle_words))], names=["doc_id", "tokens"])
-    sets = scratch.save(_map_texts(docs.join(marks.select("doc_id"), "doc_id", "left_semi"), tokens, "doc_id long, tokens array<long>")
-                        .dropDuplicates(["doc_id"]))
-
-    leading = (postings.where("doc_id != leader").select("doc_id", "leader").distinct().alias("p")
-               .join(marks.alias("l"), F.expr("l.doc_id = p.doc_id"))
-               .join(marks.alias("r"), F.expr(f"r.doc_id = p.leader AND {_may_link(settings)}"))
-               .select(F.col("p.doc_id").alias("a"), F.col("p.leader").alias("b")))
-    links = scratch.save(_linked(leading, sets, settings.similarity_pct))
+    pair = [F.col(f"{side}.{column}").alias(name) for side, column, name in
+            (("l", "doc_id", "a"), ("r", "doc_id", "b"), ("l", "digest", "digest_a"), ("r", "digest", "digest_b"))]
+
+    leading = (postings.where("doc_id != leader").select(F.col("doc_id").alias("follower"), "leader").distinct()
+               .join(marks.alias("l"), F.expr("l.doc_id = follower"))
+               .join(marks.alias("r"), F.expr(f"r.doc_id = leader AND {_may_link(settings)}")).select(*pair))
+    links = scratch.save(_linked(leading, docs, settings, scratch))
     components = connected_components(links, scratch)
 
     placed = (postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -178,8 +189,8 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
              .where("low != high").select("token"))
     rest = scratch.save(placed.join(mixed, "token").join(marks, "doc_id"))
     across = (rest.alias("l").join(rest.alias("r"), F.expr(f"l.token = r.token AND l.component < r.component AND {_may_link(settings)}"))
-              .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
-    components = connected_components(links.union(_linked(across, sets, settings.similarity_pct)), scratch)
+              .select(*pair).distinct())
+    components = connected_components(links.union(_linked(across, docs, settings, scratch)), scratch)
 
     digests = nodes.select("set_digest", F.col("first.doc_id").alias("node"))
     named = digests.join(components, "node", "left").select("set_digest", F.coalesce("component", "node").alias("group_id"))
