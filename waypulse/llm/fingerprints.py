@@ -6,12 +6,13 @@ selected hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waypulse.llm.hashing import mix
 
@@ -66,27 +67,47 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
 
 
-def compare_fingerprints(rows: DataFrame, versions: list[str], k: int = K, window: int = WINDOW) -> DataFrame:
+def _pieces(batch: pa.RecordBatch, versions: list[str], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``limit`` bytes of text; a longer row stands alone."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                for c in ("text", *versions))
+    begin, filled = 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if i > begin and filled + size > limit:
+            yield batch.slice(begin, i - begin)
+            begin, filled = i, 0
+        filled += size
+    yield batch.slice(begin)
+
+
+def compare_fingerprints(rows: DataFrame, versions: list[str], k: int = K, window: int = WINDOW,
+                         derive: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None,
+                         kept: str | T.StructType | None = None) -> DataFrame:
     """Fingerprint column ``text`` and compare it with other text columns of the same row.
 
     Adds ``fingerprint``, and for each name in ``versions`` the columns
     ``<name>_fingerprint`` and ``near_<name>`` (0 to 1). Null texts count as
     empty; all other columns stay, and repeated rows get equal results.
+
+    ``derive`` may make the versions from the Arrow batches of ``rows``, in the
+    worker that fingerprints them, so that they are never shipped or stored.
+    ``kept`` is then the schema of those of its columns that the result keeps.
     """
-    fields = ["fingerprint string", *(f"{v}_fingerprint string, near_{v} double" for v in versions)]
-
-    @F.pandas_udf(", ".join(fields))
-    def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, *others in zip(*batch):
-                own, line = winnow(text or "", k, window), []
-                for other in others:
-                    selected = winnow(other or "", k, window)
-                    line += [write_fingerprint(selected), likeness(own[0], selected[0])]
-                out.append((write_fingerprint(own), *line))
-            yield pd.DataFrame(out, columns=["fingerprint", *(c for v in versions for c in (f"{v}_fingerprint", f"near_{v}"))])
-
-    result = "fingerprints of the row"
-    return (rows.withColumn(result, compare(*[F.col(c).cast("string") for c in ("text", *versions)]))
-            .select(*[F.col(f"`{c}`") for c in rows.columns], F.col(f"`{result}`.*")))
+    kept = rows.schema if kept is None else T.StructType.fromDDL(kept) if isinstance(kept, str) else kept
+    added = ["fingerprint", *(c for v in versions for c in (f"{v}_fingerprint", f"near_{v}"))]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in derive(batches) if derive else batches:
+            for piece in _pieces(batch, versions):
+                own = [winnow(text or "", k, window) for text in piece.column("text").to_pylist()]
+                columns = [pa.array(map(write_fingerprint, own), pa.string())]
+                for version in versions:
+                    other = [winnow(text or "", k, window) for text in piece.column(version).to_pylist()]
+                    columns += [pa.array(map(write_fingerprint, other), pa.string()),
+                                pa.array([likeness(a[0], b[0]) for a, b in zip(own, other)], pa.float64())]
+                columns = [piece.column(name) for name in kept.names] + columns
+                yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+
+    kinds = [f.dataType for f in kept] + [T.DoubleType() if c.startswith("near_") else T.StringType() for c in added]
+    schema = T.StructType([T.StructField(f"c{i}", kind) for i, kind in enumerate(kinds)])
+    return rows.mapInArrow(compare, schema).toDF(*kept.names, *added)
