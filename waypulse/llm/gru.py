@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from waypulse.llm.hashing import chunks, mix
+from waypulse.llm.hashing import chunks, mix, polynomial_sums, span_hashes
 
 WINDOW, STRIDE = 48, 32
 BUCKETS = 1 << 15
@@ -66,16 +66,7 @@ def windows_of(texts: list[str | None]) -> Windows:
     text_ends = np.cumsum([len(t) + 1 for t in encoded]) + 1
     edges = np.flatnonzero(np.diff((data > 0).astype(np.int8))) + 1
     starts, ends = edges[::2], edges[1::2]
-    hashes = np.zeros(len(starts), dtype=np.uint64)
-    lengths = ends - starts
-    alive = np.arange(len(starts))
-    for j in range(int(lengths.max(initial=0))):
-        alive = alive[lengths[alive] > j]
-        if len(alive) < 64:
-            for w in alive:
-                hashes[w] = hash((int(hashes[w]), data[starts[w] + j:ends[w]].tobytes())) & (2**64 - 1)
-            break
-        hashes[alive] = hashes[alive] * np.uint64(0x100000001B3) + data[starts[alive] + j]
+    hashes = span_hashes(polynomial_sums(data), starts, ends)
     _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
     gram_ids, gram_bounds = _grams(data, starts[first], ends[first])
     bounds = np.concatenate(([0], np.searchsorted(starts, text_ends)))
