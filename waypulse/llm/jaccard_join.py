@@ -23,7 +23,7 @@ from waypulse.llm.scratch import Scratch
 
 #: Counters that the frequencies of all tokens are hashed into; bounds what is sent to the tasks.
 COUNTERS = 1 << 18
-#: Bits that stand for a prefix under each further order, and for a whole set.
+#: Bits that stand for a prefix under each further order, and the fewest that stand for a whole set.
 PREFIX_BITS, SET_BITS = 256, 1024
 
 
@@ -65,6 +65,13 @@ def _digest(tokens: np.ndarray) -> bytes | None:
     return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each of as many places as there are tokens, or up to twice as many."""
+    size = max(SET_BITS, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else SET_BITS
+    odd = np.bincount((tokens % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def token_classes(docs: DataFrame, settings: JoinSettings) -> np.ndarray:
     """A frequency class for every counter, from the tokens of all documents.
 
@@ -104,8 +111,7 @@ def _filters(docs: DataFrame, classes: np.ndarray, settings: JoinSettings) -> Da
                 else:
                     bits.append(np.bincount((first >> np.uint64(32)).astype(np.int64) % PREFIX_BITS, minlength=PREFIX_BITS) > 0)
             others.append(np.packbits(np.concatenate([*bits, np.zeros(0, bool)])).view(np.uint64))
-            odd = np.bincount((tokens % np.uint64(SET_BITS)).astype(np.int64), minlength=SET_BITS) & 1
-            parities.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
+            parities.append(_parity(tokens))
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()),
              pa.array([_digest(s) for s in sets], pa.binary()),
@@ -115,19 +121,34 @@ def _filters(docs: DataFrame, classes: np.ndarray, settings: JoinSettings) -> Da
                                   "others array<long>, parity array<long>")
 
 
-def _may_link(settings: JoinSettings) -> str:
-    """SQL condition, true for every pair ``l, r`` of similar sets.
+def _sizes_fit(pct: int) -> str:
+    return f"l.n * 100 >= r.n * {pct} AND r.n * 100 >= l.n * {pct}"
 
-    Sizes must be close, the prefixes under every further order must meet, and
-    the sets' parities may differ in no more places than the sets may differ in
-    tokens.
-    """
-    pct, words = settings.similarity_pct, PREFIX_BITS // 64
-    meet = [" OR ".join(f"l.others[{i}] & r.others[{i}] != 0" for i in range(order * words, (order + 1) * words))
-            for order in range(settings.orders - 1)]
-    differing = " + ".join(f"bit_count(l.parity[{i}] ^ r.parity[{i}])" for i in range(SET_BITS // 64))
-    return " AND ".join([f"l.n * 100 >= r.n * {pct}", f"r.n * 100 >= l.n * {pct}", *[f"({m})" for m in meet],
-                         f"({differing}) * {100 + pct} <= (l.n + r.n) * {100 - pct}"])
+
+def _prefixes_meet(orders: int) -> str:
+    """SQL condition that ``l`` and ``r`` may share a prefix token under every further order."""
+    words = PREFIX_BITS // 64
+    return " AND ".join(["true", *("(" + " OR ".join(f"l.others[{i}] & r.others[{i}] != 0" for i in range(k * words, (k + 1) * words)) + ")"
+                                   for k in range(orders - 1))])
+
+
+def _close(differing: str, pct: int) -> str:
+    """SQL condition that sets may be similar whose parities differ in so many places: these never exceed the differing tokens."""
+    return f"({differing}) * {100 + pct} <= (l.n + r.n) * {100 - pct}"
+
+
+#: Differing places of two parities; a longer one is folded to the length of the other.
+_DIFFERING = """aggregate(sequence(0, least(size(l.parity), size(r.parity)) - 1), 0, (total, i) -> total + bit_count(
+    l.parity[i] ^ if(size(l.parity) > size(r.parity), l.parity[i + size(r.parity)], 0L)
+    ^ r.parity[i] ^ if(size(r.parity) > size(l.parity), r.parity[i + size(l.parity)], 0L)))"""
+
+
+def _screened(pairs: DataFrame, marks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The pairs ``a, b`` that pass all filters, with the digests of their sets."""
+    pct = settings.similarity_pct
+    allowed = f"{_sizes_fit(pct)} AND {_prefixes_meet(settings.orders)} AND {_close(_DIFFERING, pct)}"
+    return (pairs.join(marks.alias("l"), F.expr("l.doc_id = a")).join(marks.alias("r"), F.expr(f"r.doc_id = b AND {allowed}"))
+            .select("a", "b", F.col("l.digest").alias("digest_a"), F.col("r.digest").alias("digest_b")))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -174,23 +195,23 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     postings = scratch.save(postings.join(shared, "token"))
     marks = scratch.save(nodes.select("first.doc_id", F.col("set_digest").alias("digest"), "first.n", "first.others", "first.parity")
                          .join(postings.select("doc_id").distinct(), "doc_id", "left_semi"))
-    pair = [F.col(f"{side}.{column}").alias(name) for side, column, name in
-            (("l", "doc_id", "a"), ("r", "doc_id", "b"), ("l", "digest", "digest_a"), ("r", "digest", "digest_b"))]
-
-    leading = (postings.where("doc_id != leader").select(F.col("doc_id").alias("follower"), "leader").distinct()
-               .join(marks.alias("l"), F.expr("l.doc_id = follower"))
-               .join(marks.alias("r"), F.expr(f"r.doc_id = leader AND {_may_link(settings)}")).select(*pair))
-    links = scratch.save(_linked(leading, docs, settings, scratch))
+    leading = postings.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    links = scratch.save(_linked(_screened(leading, marks, settings), docs, settings, scratch))
     components = connected_components(links, scratch)
 
     placed = (postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("token", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("token"))
-    rest = scratch.save(placed.join(mixed, "token").join(marks, "doc_id"))
-    across = (rest.alias("l").join(rest.alias("r"), F.expr(f"l.token = r.token AND l.component < r.component AND {_may_link(settings)}"))
-              .select(*pair).distinct())
-    components = connected_components(links.union(_linked(across, docs, settings, scratch)), scratch)
+    # long sets have many postings, and their bits are too many to go with each; they are screened once per pair
+    brief = marks.select("doc_id", "n", *[F.when(F.col("n") <= SET_BITS, F.col(c)).alias(c) for c in ("others", "parity")])
+    rest = scratch.save(placed.join(mixed, "token").join(brief, "doc_id"))
+    differing = " + ".join(f"bit_count(l.parity[{i}] ^ r.parity[{i}])" for i in range(SET_BITS // 64))
+    allowed = f"{_prefixes_meet(settings.orders)} AND {_close(differing, settings.similarity_pct)}"
+    across = (rest.alias("l").join(rest.alias("r"), F.expr(f"""l.token = r.token AND l.component < r.component
+                  AND {_sizes_fit(settings.similarity_pct)} AND (l.parity IS NULL OR r.parity IS NULL OR {allowed})"""))
+              .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
+    components = connected_components(links.union(_linked(_screened(across, marks, settings), docs, settings, scratch)), scratch)
 
     digests = nodes.select("set_digest", F.col("first.doc_id").alias("node"))
     named = digests.join(components, "node", "left").select("set_digest", F.coalesce("component", "node").alias("group_id"))
