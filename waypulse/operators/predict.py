@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypulse.functions.time import as_utc_wallclock
+from waypulse.functions.time import as_utc_wallclock, instant
 
 # English day names accepted by requests, Monday first (day_num 0..6).
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -295,3 +295,32 @@ def predict_status(requests: DataFrame, model: StatusModel, vocabulary: DataFram
                            .alias("predicted_status"))
     return (checked.select("request_id", "error").join(scored, "request_id", "left")
             .select("request_id", "error", "predicted_status", "p_open", "p_traffic"))
+
+
+def evaluate_status_model(reports: DataFrame, cutoff) -> DataFrame:
+    """Fit on the reports before ``cutoff`` and score the predictions of the later ones per checkpoint.
+
+    Later reports are first counted by checkpoint, weekday and hour, as all
+    reports of such a cell get the same prediction. Their own statuses are only
+    compared with it. Checkpoints unknown before the cutoff are scored too.
+    """
+    labelled = (reports.select("report_id", "checkpoint", "sent_time", "status").distinct()
+                .where(F.col("status").isin(*LABEL_OF_STATUS)))
+    earlier, later = (labelled.where(c) for c in (F.col("sent_time") < instant(cutoff), F.col("sent_time") >= instant(cutoff)))
+    model, vocabulary = train_status_model(earlier)
+    wallclock = as_utc_wallclock(F.col("sent_time"))
+    cells = (later.groupBy("checkpoint", F.weekday(wallclock).alias("day_num"), F.hour(wallclock).alias("hour"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "traffic").alias("traffic")))
+    size = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
+    encoded = with_slots(cells.join(vocabulary, "checkpoint", "left")
+                         .select("checkpoint", "n", "traffic", "idx", *cyclical_columns(F.col("day_num"), F.col("hour"))), size)
+    scored = model.predict(encoded.select("checkpoint", "n", "traffic", array_to_vector(feature_array(F.col("idx"))).alias("features")))
+    says_traffic = F.col("p_traffic") > 0.5
+    tested = scored.groupBy("checkpoint").agg(
+        F.sum("n").alias("n_test"), F.sum("traffic").alias("actual_traffic"),
+        F.sum(F.when(says_traffic, F.col("n")).otherwise(0)).alias("predicted_traffic"),
+        F.sum(F.when(says_traffic, F.col("traffic")).otherwise(F.col("n") - F.col("traffic"))).alias("correct"))
+    trained = earlier.groupBy("checkpoint").agg(F.count(F.lit(1)).alias("n_train"))
+    return tested.join(trained, "checkpoint", "left").select(
+        "checkpoint", F.coalesce("n_train", F.lit(0)).alias("n_train"), "n_test", "actual_traffic", "predicted_traffic",
+        "correct", (F.col("correct") / F.col("n_test")).alias("accuracy"))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.lexicon import load_lexicon
-from waypulse.operators import analysis, dedup, extract, feed, ingest, overview, predict, rollups, status
+from waypulse.operators import (
+    analysis, audit, dedup, extract, feed, ingest, overview, predict, rollups, status, suggest, timeline,
+)
 from waypulse.plans import jobs
 from waypulse.session import new_run_dir
 from waypulse.sources import records
@@ -27,6 +29,7 @@ FEED_START = "2025-03-25T00:00:00Z"
 FEED_END = "2025-04-01T00:00:00Z"
 PREVIOUS_FEED_START = "2025-03-24T00:00:00Z"
 PREVIOUS_FEED_END = "2025-03-31T00:00:00Z"
+TRAINING_CUTOFF = "2025-03-19T00:00:00Z"
 RECENT_PER_GROUP = 20
 TOP_K = 25
 
@@ -162,6 +165,12 @@ def extract_reports(spark, tables_dir):
     return _stored(spark, extract.extract_reports(messages(spark, tables_dir), lex), "reports")
 
 
+def suggest_aliases(spark, tables_dir):
+    """Phrases of status sentences without a known checkpoint, with the nearest alias."""
+    lex = load_lexicon(spark, tables_dir)
+    return suggest.suggest_aliases(extract.drop_questions(_sentences(spark, tables_dir), lex), lex)
+
+
 # ---- bus records ----------------------------------------------------------
 
 def decode_messages(spark, tables_dir):
@@ -179,6 +188,13 @@ def decode_reports(spark, tables_dir):
     return records.decode_reports(_t(spark, tables_dir, "raw_records"))
 
 
+def audit_topics(spark, tables_dir):
+    """Daily audit of both topics; unusable records are written to a quarantine table by date."""
+    facts = _stored(spark, audit.record_facts(_t(spark, tables_dir, "raw_records")), "record-facts")
+    audit.unusable_records(facts).write.partitionBy("record_date").parquet(new_run_dir(spark, "quarantine"))
+    return audit.audit_topics(facts)
+
+
 def bloom_dedup_messages(spark, tables_dir, false_positive_rate: float = 0.01):
     """Complete inbound messages passed through a bounded-memory first-seen filter."""
     raw = records.topic_records(_t(spark, tables_dir, "raw_records"), records.MESSAGE_TOPIC)
@@ -339,6 +355,17 @@ def status_board(spark, tables_dir, as_of=AS_OF):
     return status.status_board(_t(spark, tables_dir, "reports"), as_of)
 
 
+def answer_questions(spark, tables_dir):
+    """Chat questions about a checkpoint with the status last reported on either side."""
+    questions = timeline.find_questions(_sentences(spark, tables_dir), load_lexicon(spark, tables_dir))
+    return timeline.answer_questions(questions, _t(spark, tables_dir, "reports"))
+
+
+def checkpoint_status_history(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per checkpoint and side: the spells of open, traffic and closed, and how long each lasted."""
+    return timeline.status_history(_t(spark, tables_dir, "reports"), start, end)
+
+
 # ---- overview -------------------------------------------------------------
 
 def report_totals(spark, tables_dir, start=WEEK_START, end=WEEK_END):
@@ -435,4 +462,9 @@ def predict_status(spark, tables_dir):
     return predict.predict_status(_t(spark, tables_dir, "prediction_requests"), model, vocab)
 
 
+def evaluate_status_model(spark, tables_dir, cutoff=TRAINING_CUTOFF):
+    """Accuracy per checkpoint of a model fitted before the cutoff, on the reports after it."""
+    return predict.evaluate_status_model(_t(spark, tables_dir, "reports"), cutoff)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
