@@ -149,3 +149,60 @@ def test_poll_archives_once_and_publishes(spark, scratch, small_dir):
     assert not jobs.run_poll(polled, archive, topic, batch_id="poll-1")
     assert spark.read.parquet(archive).count() == polled.count()
     assert spark.read.parquet(topic).count() == polled.count()
+
+
+def test_nested_values_are_decoded_like_python(spark):
+    import ast
+    import json
+    # payloads made up for the test
+    fields = "'sentTime': '2025-03-01T08:00:00+00:00', 'isAdmin': True, 'isReply': False, 'messageId': 7"
+    payloads = [
+        "{'group': 'g1', 'text': 'a \\'b\\' \"c\"', 'x': {'a': [1, None, {'text': 'inner'}], 'b': 'x, }'}, " + fields + "}",
+        "{'group': 'g1', 'text': ['a list'], " + fields + "}",
+        '{"group": "g1", "text": "t\\u00e9 \\"q\\"", "x": {"a": [true, "]"]}, "sentTime": "2025-03-01T08:00:00+00:00", '
+        '"isAdmin": true, "isReply": false, "messageId": 7}',
+        "{'group': 'g1', 'text': 't', 'x': {'a': [1, 2}, " + fields + "}", "{'group': 'g1', 'x': []} {'group': 'g2'}",
+    ]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value string")
+    found = [list(r)[1:] for r in records.decode_message_frame(rows, keep=["i"]).orderBy("i").collect()]
+    for payload, got in zip(payloads, found):
+        try:
+            want = json.loads(payload) if payload.startswith('{"') else ast.literal_eval(payload)
+        except (ValueError, SyntaxError):
+            want = {}
+        text = want.get("text")
+        time = datetime(2025, 3, 1, 8) if want else None
+        assert got == [want.get("group"), time, text if isinstance(text, str) else None, want.get("isAdmin"), want.get("isReply"), want.get("messageId")]
+
+
+def test_a_window_that_changes_its_start_leaves_no_old_row(spark, scratch, small_dir):
+    log = read_table(spark, small_dir, "checkpoint_windows").limit(1)
+    target, work = os.path.join(scratch, "moved"), os.path.join(scratch, "work")
+    jobs.upsert_window_batch(log, target, work)
+    moved = log.withColumn("start_time", F.expr("start_time + INTERVAL 3 DAYS")).withColumn("emitted_at", F.expr("emitted_at + INTERVAL 1 HOUR"))
+    jobs.upsert_window_batch(moved, target, work)
+    assert [r.start_time for r in spark.read.parquet(target).collect()] == [moved.first().start_time]
+
+
+def test_backfill_topic_gets_complete_hours_first(spark, scratch, small_dir):
+    from waypulse.plans import catalog
+    batches = catalog.backfill_history(spark, small_dir)
+    last_hour = batches.agg(F.max("hour")).first()[0]
+    gated = batches.withColumn("is_complete", F.col("hour") < F.lit(last_hour))
+    path = os.path.join(scratch, "ordered-topic")
+    jobs.publish_backfill(gated, path)
+    published = {r.record_key: (r.low, r.high) for r in spark.read.parquet(path).groupBy("record_key").agg(
+        F.min("published_at").alias("low"), F.max("published_at").alias("high")).collect()}
+    flushed = {r.record_key for r in gated.where("NOT is_complete").select("record_key").distinct().collect()}
+    complete = set(published) - flushed
+    assert flushed and complete and max(published[k][1] for k in complete) <= min(published[k][0] for k in flushed)
+
+
+def test_a_poll_that_stopped_before_publishing_is_finished(spark, scratch):
+    archive, topic = os.path.join(scratch, "archive-2"), os.path.join(scratch, "topic-2")
+    polled = _msgs(spark, [("g1", 1, datetime(2025, 3, 1, 8), "a", False, False)])
+    polled.write.parquet(f"{archive}/_polls/batch=5")
+    jobs.archive_batch(polled, archive, 5)
+    # by now the message is archived, so a new poll finds nothing
+    assert jobs.run_poll(polled.limit(0), archive, topic, batch_id=5)
+    assert spark.read.parquet(topic).count() == spark.read.parquet(archive).count() == 1

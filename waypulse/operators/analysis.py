@@ -3,8 +3,8 @@
 The window emission log is written by an update-mode stream, so one
 ``window_id`` can appear several times; :func:`current_windows` keeps its
 latest version. Versions of one id are not guaranteed to agree on their start,
-so over the raw log the current version is chosen first and the range is
-applied after it. The upserted table (one row per id, partitioned by start
+so over the raw log the ids with any version in the range are found first, then
+only their rows are reduced to the current version, and the range is applied to that. The upserted table (one row per id, partitioned by start
 date) can be range-filtered directly, which prunes partitions at the scan;
 pass ``upserted=True`` for it.
 """
@@ -58,8 +58,13 @@ def current_windows(windows: DataFrame) -> DataFrame:
 def scan_windows(windows: DataFrame, start, end, city: str | None = None,
                  upserted: bool = False) -> DataFrame:
     """Current windows whose start lies in ``[start, end)``, optionally one city."""
-    current = windows.select(*WINDOW_VALUE_COLUMNS) if upserted else current_windows(windows)
-    out = current.where(in_range(F.col("start_time"), start, end))
+    wanted = in_range(F.col("start_time"), start, end)
+    if upserted:
+        current = windows.select(*WINDOW_VALUE_COLUMNS)
+    else:
+        seen = windows.where(wanted).select("window_id").distinct()
+        current = current_windows(windows.join(seen, "window_id", "left_semi"))
+    out = current.where(wanted)
     if city is not None:
         out = out.where(F.col("city") == F.lit(city))
     return out

@@ -115,6 +115,13 @@ def new_messages(messages: DataFrame, archive: DataFrame) -> DataFrame:
             .drop("_mark"))
 
 
+def with_parents(chat: DataFrame, keys: DataFrame) -> DataFrame:
+    """The chat rows of the given message keys and of the messages that they reply to."""
+    chosen = chat.join(keys.select(*KEY), KEY, "left_semi")
+    parents = chosen.select("group_name", F.col("reply_to_id").alias("message_id")).where("message_id IS NOT NULL")
+    return chat.join(keys.select(*KEY).union(parents).distinct(), KEY, "left_semi")
+
+
 def group_hour_counts(messages: DataFrame) -> DataFrame:
     """Messages per group and UTC hour (empty hours absent)."""
     return (messages.groupBy("group_name", utc_hour(F.col("sent_time")).alias("hour"))

@@ -70,8 +70,10 @@ def messages(spark, tables_dir):
 
 
 def ingest_chat_messages(spark, tables_dir):
-    """Build and store the message table: one row per message key with its flags and reply context."""
-    return _stored(spark, messages(spark, tables_dir), "messages")
+    """Build, store and publish the message table: one row per message key with its flags and reply context."""
+    table, root = messages(spark, tables_dir), new_run_dir(spark, "ingest")
+    jobs.write_messages(table, f"{root}/messages", records_path=f"{root}/topic")
+    return spark.read.schema(table.schema).parquet(f"{root}/messages")
 
 
 def recent_per_group(spark, tables_dir, n: int = RECENT_PER_GROUP):
@@ -85,14 +87,18 @@ def new_messages(spark, tables_dir):
 
 
 def poll_new_messages(spark, tables_dir, n: int = RECENT_PER_GROUP):
-    """One scheduled poll: newest ``n`` keys per group above the archive mark, enriched."""
+    """One scheduled poll: newest ``n`` keys per group above the archive mark, enriched, archived and published."""
     chat = _t(spark, tables_dir, "chat_messages")
     recent = ingest.recent_per_group(chat, n).select("group_name", "message_id")
     marks = ingest.archive_marks(_t(spark, tables_dir, "archived_messages"))
     kept = (recent.join(marks, "group_name", "left")
             .where(F.col("message_id") > F.coalesce(F.col("_mark"), F.lit(0)))
             .drop("_mark"))
-    return _stored(spark, messages(spark, tables_dir).join(kept, ["group_name", "message_id"], "left_semi"), "poll")
+    kept, root = _stored(spark, kept, "poll-keys"), new_run_dir(spark, "poll")
+    enriched = ingest.ingest_chat_messages(ingest.with_parents(chat, kept), _t(spark, tables_dir, "group_admins"))
+    polled = enriched.join(kept, ["group_name", "message_id"], "left_semi")
+    jobs.run_poll(polled, f"{root}/archive", f"{root}/topic", batch_id=0)
+    return spark.read.schema(polled.schema).parquet(f"{root}/archive").select(*polled.columns)
 
 
 def _texted(spark, tables_dir):
@@ -113,9 +119,11 @@ def completed_hours(spark, tables_dir):
 
 
 def backfill_history(spark, tables_dir, as_of: str = AS_OF, days: int = 7):
-    """Counted-group messages of the trailing days, keyed by hour, with the release gate."""
-    lex = load_lexicon(spark, tables_dir)
-    return _stored(spark, jobs.backfill_batches(messages(spark, tables_dir), lex.groups, as_of, days), "backfill")
+    """Counted-group messages of the trailing days, keyed by hour, published in the order of the release gate."""
+    lex, root = load_lexicon(spark, tables_dir), new_run_dir(spark, "backfill")
+    batches = _stored(spark, jobs.backfill_batches(messages(spark, tables_dir), lex.groups, as_of, days), "backfill-messages")
+    jobs.publish_backfill(batches, f"{root}/topic")
+    return batches
 
 
 # ---- extraction -----------------------------------------------------------
@@ -233,8 +241,10 @@ def window_keys(spark, tables_dir):
 
 
 def rebuild_checkpoint_windows(spark, tables_dir):
-    """Recompute the hourly checkpoint window table from all stored reports and store it."""
-    return _stored(spark, rollups.checkpoint_windows(_t(spark, tables_dir, "reports")), "windows")
+    """Recompute the hourly checkpoint window table from all stored reports and store it by date."""
+    target = f"{new_run_dir(spark, 'rebuild')}/windows"
+    jobs.rebuild_checkpoint_windows(_t(spark, tables_dir, "reports"), target)
+    return spark.read.parquet(target).select(*rollups.WINDOW_TABLE_COLUMNS)
 
 
 def window_counts(spark, tables_dir):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypulse.functions.time import instant, utc_date, utc_format, utc_hour
@@ -74,9 +74,9 @@ def archive_batch(messages: DataFrame, archive_path: str, batch_id: int | str) -
     if path_exists(spark, marker):
         return False
     rows = messages.withColumn("sent_date", utc_date(F.col("sent_time")))
-    if path_exists(spark, archive_path) and path_exists(spark, f"{archive_path}/_SUCCESS"):
+    if path_exists(spark, archive_path):
         dates = [r[0] for r in rows.select("sent_date").distinct().collect()]
-        existing = (spark.read.parquet(archive_path)
+        existing = (spark.read.schema(rows.schema).parquet(archive_path)
                     .where(F.col("sent_date").isin(dates))
                     .select("group_name", "message_id"))
         rows = rows.join(existing, ["group_name", "message_id"], "left_anti")
@@ -94,27 +94,29 @@ def archive_batch(messages: DataFrame, archive_path: str, batch_id: int | str) -
 
 # ---- window table ----------------------------------------------------------
 
+def window_date(window_id: Column) -> Column:
+    """The date that a window id starts with; 1970-01-01 for ids of another form."""
+    return F.coalesce(F.substring(window_id, 1, 10).try_cast("date"), F.lit("1970-01-01").cast("date"))
+
+
 def upsert_window_batch(batch: DataFrame, target_path: str, work_dir: str) -> None:
     """Merge a batch of window emissions into the window table by ``window_id``.
 
-    Only the start dates that the batch touches, or that hold its windows so far,
-    are read, merged (the newest
-    version per window id wins; values replace, never add), staged under
-    ``work_dir`` and then swapped in with dynamic partition overwrite.
+    Only the dates that the batch touches are read, merged (the newest version
+    per window id wins; values replace, never add), staged under ``work_dir`` and
+    then swapped in with dynamic partition overwrite. The date is the one that
+    the window id names, so all versions of a window meet in one partition, even
+    if they disagree on the start time.
     """
     spark = batch.sparkSession
     batch = batch.select(*analysis.WINDOW_VALUE_COLUMNS)
     merged_input = batch
     if path_exists(spark, target_path):
-        table = spark.read.parquet(target_path)
-        # a window can have been stored under another start date before
-        held = table.join(batch.select("window_id").distinct(), "window_id", "left_semi").select("start_date")
-        dates = [r[0] for r in batch.select(utc_date(F.col("start_time"))).union(held).distinct().collect()]
-        current = (table.where(F.col("start_date").isin(dates))
+        dates = [r[0] for r in batch.select(window_date(F.col("window_id"))).distinct().collect()]
+        current = (spark.read.parquet(target_path).where(F.col("start_date").isin(dates))
                    .select(*analysis.WINDOW_VALUE_COLUMNS))
         merged_input = current.unionByName(batch)
-    merged = analysis.current_windows(merged_input).withColumn(
-        "start_date", utc_date(F.col("start_time")))
+    merged = analysis.current_windows(merged_input).withColumn("start_date", window_date(F.col("window_id")))
     staged = f"{work_dir.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staged)
     overwrite_partitions(spark.read.parquet(staged), target_path, "start_date")
@@ -180,13 +182,20 @@ def publish_backfill(batches: DataFrame, topic_path: str) -> None:
 # ---- scheduled poll ---------------------------------------------------------
 
 def run_poll(polled: DataFrame, archive_path: str, topic_path: str, batch_id) -> bool:
-    """Archive the polled messages (exactly once per batch id) and publish them."""
-    spark = polled.sparkSession
-    staged_path = f"{archive_path.rstrip('/')}/_staging/poll-{uuid.uuid4().hex}"
-    polled.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    added = archive_batch(staged, archive_path, batch_id)
-    if added:
-        publish(records.encode_messages(staged), topic_path, records.MESSAGE_TOPIC)
-    delete_own_folder(spark, staged_path)
-    return added
+    """Archive the polled messages (exactly once per batch id) and publish them (at least once).
+
+    The batch is stored under its id first and marked as done after both steps.
+    A poll that stopped in between is finished from the stored batch, as by then
+    its messages may no longer count as new. Returns False when the batch was done before.
+    """
+    spark, root = polled.sparkSession, archive_path.rstrip("/")
+    done, stored = f"{root}/_finished_polls/batch={batch_id}", f"{root}/_polls/batch={batch_id}"
+    if path_exists(spark, done):
+        return False
+    if not path_exists(spark, f"{stored}/_SUCCESS"):
+        polled.write.mode("overwrite").parquet(stored)
+    batch = spark.read.schema(polled.schema).parquet(stored)
+    archive_batch(batch, archive_path, batch_id)
+    publish(records.encode_messages(batch), topic_path, records.MESSAGE_TOPIC)
+    spark.createDataFrame([(str(batch_id),)], "batch string").write.parquet(done)
+    return True

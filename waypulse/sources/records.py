@@ -5,7 +5,8 @@ Inbound message payloads are either JSON objects or Python dict literals
 escapes). Rather than a Python UDF per record, a payload is tokenised with
 Java regular expressions into ``key: value`` pairs, each string token is
 rewritten into a JSON string literal and decoded by the JSON reader, so the
-whole decode stays inside generated code on the executors.
+whole decode stays on the JVM. Payloads with lists or objects inside are
+rewritten to JSON as a whole.
 """
 
 from __future__ import annotations
@@ -75,6 +76,17 @@ def _long_value(token: Column) -> Column:
 
 
 FIELD_TOKENS = ("group", "sentTime", "text", "isAdmin", "isReply", "messageId")
+_MESSAGE_TYPES = ("string", "string", "string", "boolean", "boolean", "bigint")
+
+
+def variant_fields(items: Column, types: dict[str, str]) -> list[Column]:
+    """Fields of the only item of a parsed list; null for another JSON type, and all null beside a second item."""
+    alone, columns = F.try_variant_get(items, "$[1]", "variant").isNull(), []
+    for field, kind in types.items():
+        item = F.try_variant_get(items, f"$[0].{field}", "variant")
+        json_type = "BIGINT" if kind == "int" else kind.upper()
+        columns.append(F.when(alone & (F.schema_of_variant(item) == json_type), F.try_variant_get(item, "$", kind)))
+    return columns
 
 
 def decode_message_frame(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -86,21 +98,40 @@ def decode_message_frame(df: DataFrame, value_col: str = "value", keep: list[str
     """
     keep = list(keep or [])
     text = F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("string"))
-    tokenised = df.select(*keep, text.rlike(WHOLE_OBJECT).alias("_ok"), _pairs(text).alias("_pairs"))
-    tokens = tokenised.select(*keep, "_ok", *[_field_token(F.col("_pairs"), name).alias(f"_t_{name}")
-                                              for name in FIELD_TOKENS])
+    flat = text.rlike(WHOLE_OBJECT)
+    tokenised = df.select(*keep, flat.alias("_ok"), _pairs(text).alias("_pairs"), F.when(~flat, _nested_object(text)).alias("_nested"))
+    tokens = tokenised.select(*keep, "_ok", "_nested", *[_field_token(F.col("_pairs"), name).alias(f"_t_{name}")
+                                                         for name in FIELD_TOKENS])
     ok = F.col("_ok")
+    nested = dict(zip(FIELD_TOKENS, variant_fields(F.col("_nested"), dict(zip(FIELD_TOKENS, _MESSAGE_TYPES)))))
     # emitted by a generator, which keeps later filters from decoding each field again
     return tokens.select(*keep, F.inline(F.array(F.struct(
-        F.when(ok, _string_value(F.col("_t_group"))).alias("group_name"),
-        F.when(ok, parse_iso_instant(_string_value(F.col("_t_sentTime")))).alias("sent_time"),
-        F.when(ok, _string_value(F.col("_t_text"))).alias("text"),
-        F.when(ok, _bool_value(F.col("_t_isAdmin"))).alias("is_admin"),
-        F.when(ok, _bool_value(F.col("_t_isReply"))).alias("is_reply"),
-        F.when(ok, _long_value(F.col("_t_messageId"))).alias("message_id"),
+        F.when(ok, _string_value(F.col("_t_group"))).otherwise(nested["group"]).alias("group_name"),
+        F.when(ok, parse_iso_instant(_string_value(F.col("_t_sentTime")))).otherwise(parse_iso_instant(nested["sentTime"])).alias("sent_time"),
+        F.when(ok, _string_value(F.col("_t_text"))).otherwise(nested["text"]).alias("text"),
+        F.when(ok, _bool_value(F.col("_t_isAdmin"))).otherwise(nested["isAdmin"]).alias("is_admin"),
+        F.when(ok, _bool_value(F.col("_t_isReply"))).otherwise(nested["isReply"]).alias("is_reply"),
+        F.when(ok, _long_value(F.col("_t_messageId"))).otherwise(nested["messageId"]).alias("message_id"),
     ))))
 
 
+#: One token of a payload of any depth; any other character is a token of its own.
+_TOKEN = rf"(?s){_STR}|{_NUM}|{_WORD}|."
+
+
+def _nested_object(payload: Column) -> Column:
+    """A payload with lists or objects inside as a variant: the only item of a list, null if it does not parse.
+
+    Every token is rewritten to its JSON form, and the JSON parser judges the whole.
+    """
+    def to_json_token(token: Column) -> Column:
+        quoted = F.to_json(F.array(_string_value(token)))
+        return (F.when(token.rlike(f"(?s)^{_STR}$"), F.coalesce(quoted.substr(F.lit(2), F.length(quoted) - 2), F.lit("!")))
+                .when(token.isin("True", "False"), F.lower(token)).when(token == "None", F.lit("null")).otherwise(token))
+    tokens = F.transform(F.regexp_extract_all(payload, F.lit(_TOKEN), 0), to_json_token)
+    return F.try_parse_json(F.concat(F.lit("["), F.array_join(tokens, ""), F.lit("]")))
+
+
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
@@ -135,14 +166,9 @@ def decode_report_payload(value: Column) -> list[Column]:
     of a list, as text after the object would otherwise go unnoticed.
     """
     items = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
-    alone = F.try_variant_get(items, "$[1]", "variant").isNull()
-    columns = []
-    for field, (name, kind) in _REPORT_FIELDS.items():
-        item = F.try_variant_get(items, f"$[0].{field}", "variant")
-        json_type = "BIGINT" if kind == "int" else kind.upper()
-        typed = F.when(alone & (F.schema_of_variant(item) == json_type), F.try_variant_get(item, "$", kind))
-        columns.append((parse_iso_instant(typed) if name == "sent_time" else typed).alias(name))
-    return columns
+    typed = variant_fields(items, {field: kind for field, (_, kind) in _REPORT_FIELDS.items()})
+    return [(parse_iso_instant(c) if name == "sent_time" else c).alias(name)
+            for c, (name, _) in zip(typed, _REPORT_FIELDS.values())]
 
 
 def decode_reports(records: DataFrame) -> DataFrame:
