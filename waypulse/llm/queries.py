@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from waypulse.llm.warc import describe_records, read_archive, write_archive
 from waypulse.llm.whitening import whiten
 
 SHARDS = 8
-#: Session setting with the secret key of the pseudonyms; the default is for trials only.
+#: Session setting with the secret key of the pseudonyms.
 PSEUDONYM_KEY = "spark.waypulse.pseudonym.key"
 
 
@@ -35,7 +36,10 @@ def vocabulary() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY, "trial key")
+    """The key that the session names, or else a random one that holds for this session only."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
