@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from waypulse.llm.ranking import number_within
 from waypulse.llm.scratch import Scratch
-from waypulse.llm.tokenize import load_encoding
+from waypulse.llm.tokenize import load_encoding, token_ids
 
 CAPACITY = 1024
 END_OF_TEXT = 2
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
         for batch in batches:
             rows, places = [], []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text or ""), end], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))
