@@ -25,6 +25,8 @@ from waypulse.llm.scratch import Scratch
 COUNTERS = 1 << 18
 #: Bits that stand for a prefix under each further order, and the fewest that stand for a whole set.
 PREFIX_BITS, SET_BITS = 256, 1024
+#: Bits of a set that go with each of its postings.
+BRIEF_BITS = 256
 
 
 @dataclass(frozen=True)
@@ -203,13 +205,14 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
               .select("token", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("token"))
-    # long sets have many postings, and their bits are too many to go with each; they are screened once per pair
-    brief = marks.select("doc_id", "n", *[F.when(F.col("n") <= SET_BITS, F.col(c)).alias(c) for c in ("others", "parity")])
+    # a mark goes with every posting, so it is folded to a quarter; long sets have none and are screened once per pair
+    folded = " ^ ".join(f"parity[i + {k}]" for k in range(0, SET_BITS // 64, BRIEF_BITS // 64))
+    brief = marks.select("doc_id", "n", F.expr(f"if(n <= {SET_BITS}, transform(sequence(0, {BRIEF_BITS // 64 - 1}), i -> {folded}), NULL)").alias("parity"))
     rest = scratch.save(placed.join(mixed, "token").join(brief, "doc_id"))
-    differing = " + ".join(f"bit_count(l.parity[{i}] ^ r.parity[{i}])" for i in range(SET_BITS // 64))
-    allowed = f"{_prefixes_meet(settings.orders)} AND {_close(differing, settings.similarity_pct)}"
+    differing = " + ".join(f"bit_count(l.parity[{i}] ^ r.parity[{i}])" for i in range(BRIEF_BITS // 64))
     across = (rest.alias("l").join(rest.alias("r"), F.expr(f"""l.token = r.token AND l.component < r.component
-                  AND {_sizes_fit(settings.similarity_pct)} AND (l.parity IS NULL OR r.parity IS NULL OR {allowed})"""))
+                  AND {_sizes_fit(settings.similarity_pct)}
+                  AND (l.parity IS NULL OR r.parity IS NULL OR {_close(differing, settings.similarity_pct)})"""))
               .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
     components = connected_components(links.union(_linked(_screened(across, marks, settings), docs, settings, scratch)), scratch)
 
