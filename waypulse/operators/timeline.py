@@ -8,6 +8,8 @@ comes from a small table with one row per checkpoint and slice.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,19 +93,31 @@ def answer_questions(questions: DataFrame, reports: DataFrame, hours: int = ANSW
 
 # ---- status history ---------------------------------------------------------
 
-def status_history(reports: DataFrame, start, end) -> DataFrame:
-    """Spells of equal state per checkpoint and side in ``[start, end)``, numbered from 1.
+def side_states(reports: DataFrame, state: Callable[[Column], Column] = state_of, others: Sequence[str] = ()) -> DataFrame:
+    """Each report once per side that it speaks of, with its state; ``others`` are further columns to keep.
 
-    A spell lasts until the next one starts, the last one until ``end``. Copies
-    of a report count once; reports of another status or direction are ignored.
+    Copies of a report count once; reports of another status or direction are left out.
     """
-    keys = ["checkpoint", "side"]
     sides = F.array(F.struct(F.lit("enter").alias("side"), is_enter(F.col("direction")).alias("on")),
                     F.struct(F.lit("exit").alias("side"), is_exit(F.col("direction")).alias("on")))
-    period = (F.col("sent_time") >= instant(start)) & (F.col("sent_time") < instant(end))
-    rows = (reports.where(period).select(*REPORT_ORDER, "checkpoint", "status", "direction").distinct()
-            .select(*REPORT_ORDER, "checkpoint", state_of(F.col("status")).alias("state"), F.inline(sides))
-            .where("on AND state IS NOT NULL").withColumn("slice", slice_of(F.col("sent_time"))))
+    kept = [*REPORT_ORDER, "checkpoint", *others]
+    return (reports.select(*dict.fromkeys([*kept, "status", "direction"])).distinct()
+            .select(*kept, state(F.col("status")).alias("state"), F.inline(sides))
+            .where("on AND state IS NOT NULL").drop("on").withColumn("slice", slice_of(F.col("sent_time"))))
+
+
+def status_history(reports: DataFrame, start, end, state: Callable[[Column], Column] = state_of) -> DataFrame:
+    """Spells of equal state per checkpoint and side in ``[start, end)``, numbered from 1.
+
+    A spell lasts until the next one starts, the last one until ``end``. Without
+    a ``start`` all reports before ``end`` count. Copies of a report count once;
+    reports of another status or direction are ignored.
+    """
+    keys = ["checkpoint", "side"]
+    period = F.col("sent_time") < instant(end)
+    if start is not None:
+        period &= F.col("sent_time") >= instant(start)
+    rows = side_states(reports.where(period), state)
 
     slices = rows.groupBy(*keys, "slice").agg(F.count(F.lit(1)).alias("n"), F.max_by("state", F.struct(*REPORT_ORDER)).alias("last"))
     slices = slices.select(*keys, "slice", F.last("last").over(earlier_slices(*keys)).alias("state_before"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from waypulse.lexicon import load_lexicon
 from waypulse.operators import (
-    analysis, audit, dedup, extract, feed, ingest, overview, predict, rollups, status, suggest, timeline,
+    analysis, audit, blockages, dedup, extract, feed, ingest, overview, predict, reliability, rollups, status, suggest, threads,
+    timeline,
 )
 from waypulse.plans import jobs
 from waypulse.session import new_run_dir
@@ -376,6 +377,27 @@ def checkpoint_status_history(spark, tables_dir, start=WEEK_START, end=WEEK_END)
     return timeline.status_history(_t(spark, tables_dir, "reports"), start, end)
 
 
+def city_closures(spark, tables_dir, start=WEEK_START, end=WEEK_END):
+    """Per city and side: how many of its checkpoints were closed at once, from moment to moment."""
+    return blockages.city_closures(_t(spark, tables_dir, "reports"), _t(spark, tables_dir, "city_checkpoints"), start, end)
+
+
+def estimate_reopening(spark, tables_dir, as_of=AS_OF):
+    """Checkpoint sides blocked at as_of, with how much longer such blockages usually lasted there."""
+    return blockages.estimate_reopening(_t(spark, tables_dir, "reports"), as_of)
+
+
+def rate_sources(spark, tables_dir):
+    """Per group, for admins and members: how often the next report from another group confirms theirs."""
+    return reliability.rate_sources(_t(spark, tables_dir, "reports"))
+
+
+def resolve_reply_threads(spark, tables_dir):
+    """Status replies with the checkpoint that their thread is about, however far up it is named."""
+    found = threads.thread_messages(_t(spark, tables_dir, "chat_messages"), load_lexicon(spark, tables_dir))
+    return threads.resolve_reply_threads(_stored(spark, found, "thread-messages"), lambda df, label: _stored(spark, df, label))
+
+
 # ---- overview -------------------------------------------------------------
 
 def report_totals(spark, tables_dir, start=WEEK_START, end=WEEK_END):

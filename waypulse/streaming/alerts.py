@@ -19,13 +19,11 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from waypulse.functions.time import parse_iso_instant
 from waypulse.operators.rollups import is_enter, is_exit
 from waypulse.operators.timeline import state_of
-from waypulse.session import RECOMMENDED_CONF
 from waypulse.sources import records
-from waypulse.streaming.jobs import Trigger, run
+from waypulse.streaming.jobs import Trigger, run, with_state_store
 from waypulse.streaming.sources import record_file_stream
 
 ALERT_TOPIC = "status-alerts"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHANGES = "checkpoint string, side string, sent_micros long, previous_state string, state string"
 
 
@@ -87,17 +85,8 @@ def read_alerts(spark: SparkSession, topic_path: str) -> DataFrame:
 
 def start_alerts(spark: SparkSession, source: str, topic_path: str, checkpoint: str, trigger: Trigger = Trigger(),
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Publish an alert record for every status change, exactly once, to a file sink standing in for the alert topic.
-
-    State of this kind needs the RocksDB store, so the query starts with it whatever the session uses.
-    """
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, RECOMMENDED_CONF[_STORE])
+    """Publish an alert record for every status change, exactly once, to a file sink standing in for the alert topic."""
     raw = record_file_stream(spark, source, records.REPORT_TOPIC, max_files_per_trigger)
-    query = trigger.apply(encode_alerts(status_changes(raw)).writeStream.format("parquet")
-                          .option("checkpointLocation", checkpoint).option("path", topic_path).outputMode("append")).start()
-    if before is None:
-        spark.conf.unset(_STORE)
-    else:
-        spark.conf.set(_STORE, before)
-    return run(query, trigger)
+    writer = (encode_alerts(status_changes(raw)).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", topic_path).outputMode("append"))
+    return run(with_state_store(spark, trigger.apply(writer).start), trigger)

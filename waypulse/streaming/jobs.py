@@ -8,6 +8,7 @@ are idempotent per batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from waypulse.lexicon import Lexicon
 from waypulse.operators import extract, rollups
 from waypulse.plans import jobs
 from waypulse.schemas import COUNTER_COLUMNS
+from waypulse.session import RECOMMENDED_CONF
 from waypulse.sources import records
 from waypulse.streaming.sources import record_file_stream, report_file_stream
 
@@ -48,6 +50,20 @@ def run(query: StreamingQuery, trigger: Trigger) -> StreamingQuery:
     return query
 
 
+def with_state_store(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query with the RocksDB store, which keyed state of our own needs, whatever the session uses."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        return start()
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 # ---- message decoding and dedup --------------------------------------------
 
 def decoded_messages(raw: DataFrame) -> DataFrame:

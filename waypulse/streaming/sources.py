@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypulse.schemas import RAW_RECORDS, REPORTS
+from waypulse.schemas import CHAT_MESSAGES, RAW_RECORDS, REPORTS
 
 
 def record_file_stream(spark: SparkSession, folder: str, topic: str | None = None,
@@ -47,3 +47,8 @@ def report_file_stream(spark: SparkSession, folder: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def chat_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched chat rows read as a stream, as their files land."""
+    return spark.readStream.schema(CHAT_MESSAGES).parquet(folder)
