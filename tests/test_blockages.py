@@ -13,11 +13,11 @@ import pytest
 from waypulse.lexicon import load_lexicon
 from waypulse.operators import blockages, reliability, threads
 from waypulse.plans import catalog
+from waypulse.schemas import REPORTS
 from waypulse.sources.tables import read_table
 
 SIDES = {"enter": ("in", "both"), "exit": ("out", "both")}
 STATES = {"open": "open", "manned": "open", "traffic": "traffic", "closed": "closed"}
-CHAT = "group_name string, message_id long, sender_id long, sent_time timestamp, text string, reply_to_id long"
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -82,7 +82,7 @@ def test_medians_of_even_and_odd_numbers_of_values(spark):
     assert got == {k: (median(v), len(v)) for k, v in values.items()}
 
 
-def check_ratings(spark, reports, got):
+def check_ratings(reports, got):
     want, sides = defaultdict(lambda: [set(), 0, 0]), defaultdict(list)
     for r in sorted({r.report_id: r for r in reports}.values(), key=order):
         for side, directions in SIDES.items():
@@ -102,7 +102,7 @@ def check_ratings(spark, reports, got):
 
 def test_ratings_equal_a_search_for_every_report(spark, tables):
     reports = read_table(spark, tables, "reports")
-    check_ratings(spark, reports.collect(), catalog.rate_sources(spark, tables).collect())
+    check_ratings(reports.collect(), catalog.rate_sources(spark, tables).collect())
 
 
 def test_ratings_with_ties_and_turns(spark):
@@ -110,9 +110,8 @@ def test_ratings_with_ties_and_turns(spark):
     minutes = [0, 0, 0, 1, 1, 60, 60, 61, 61, 119, 121, 121, 181, 300]
     rows = [(f"r{i}", "abbcaabacabbca"[i], i % 5, i, start + dt.timedelta(minutes=m), i % 3 == 0, "north", None,
              ["open", "closed", "traffic", "manned"][i % 4], ["both", "in", "out"][i % 3]) for i, m in enumerate(minutes)]
-    from waypulse.schemas import REPORTS
     reports = spark.createDataFrame(rows + rows[:4], REPORTS)
-    check_ratings(spark, reports.collect(), reliability.rate_sources(reports).collect())
+    check_ratings(reports.collect(), reliability.rate_sources(reports).collect())
 
 
 def kept(tmp_path):
