@@ -18,7 +18,7 @@ from waypulse.llm.components import connected_components
 from waypulse.llm.decontaminate import benchmark_leaks, drop_leaking
 from waypulse.llm.fingerprints import compare_fingerprints, winnow
 from waypulse.llm.gru import Network
-from waypulse.llm.licenses import KNOWN_TEXTS, KnownTexts, known_licenses, scan_licenses
+from waypulse.llm.licenses import KNOWN_TEXTS, canonical_lines, canonical_words, known_licenses, scan_licenses
 from waypulse.llm.near_dedup import MinHashSettings, _parities, drop_near_duplicates, near_duplicates
 from waypulse.llm.packing import pack_documents, plan_sequences, token_pieces
 from waypulse.llm.pii import pseudonymise
@@ -173,20 +173,40 @@ def test_licences_match_in_other_spelling(spark, odd_docs):
     assert scan_licenses(odd_docs, known.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("license_id, opening", [
+OPENINGS = [
     ("Apache-2.0", "Apache License"), ("GPL-2.0-only", "GNU GENERAL"), ("GPL-3.0-only", "GNU GENERAL"), ("LGPL-2.1-only", "GNU LESSER"),
-    ("MPL-2.0", "Mozilla"), ("BSD-2-Clause", "Redistribution"), ("BSD-3-Clause", "Redistribution"), ("CC0-1.0", "Creative Commons")])
-def test_full_licence_texts_are_known(spark, license_id, opening):
-    known = [tuple(r) for r in known_licenses(spark).collect()]
-    text = max((text for i, text in known if i == license_id and text.strip().startswith(opening)), key=len)
-    assert len(text) > 1000 and [row[:3] for row in KnownTexts(known).find(text)] == [("document", 0, license_id)]
+    ("MPL-2.0", "Mozilla"), ("BSD-2-Clause", "Redistribution"), ("BSD-3-Clause", "Redistribution"), ("CC0-1.0", "Creative Commons")]
+
+
+def test_full_licence_texts_are_known(spark):
+    known = known_licenses(spark)
+    texts = [max((r.text for r in known.collect() if r.license_id == i and r.text.strip().startswith(opening)), key=len) for i, opening in OPENINGS]
+    assert min(map(len, texts)) > 1000
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), known).orderBy("doc_id").collect()
+    assert [tuple(r)[:4] for r in found] == [(n, "document", 0, i) for n, (i, _) in enumerate(OPENINGS)]
 
 
 def test_licence_headers_tell_versions_apart(spark):
-    known = KnownTexts([tuple(r) for r in known_licenses(spark).collect()])
     notice = "This work is licensed under the GNU General Public License, version 2."
     header = (KNOWN_TEXTS / "GPL-2.0-or-later@header.txt").read_text()
-    assert [row[2] for row in known.find(f"{notice}\n{header}\nmore")] == ["GPL-2.0-only", "GPL-2.0-or-later"]
+    docs = spark.createDataFrame([(1, f"{notice}\n{header}\nmore")], "doc_id int, text string")
+    assert sorted(r.license_id for r in scan_licenses(docs, known_licenses(spark)).collect()) == ["GPL-2.0-only", "GPL-2.0-or-later"]
+
+
+def test_licence_scan_equals_a_comparison_of_all_runs(spark):
+    # made-up licences, some inside others, in documents of a few lines with repeated rows
+    licences = [("A", "free use"), ("B", "free use\nof all parts"), ("C", "of all parts"), ("D", "all parts"), ("E", "Free, use!"), ("F", "parts\nfree use")]
+    rng = random.Random(5)
+    texts = ["\n".join(rng.choices(["Free use", "of all", "parts", "of all parts.", "", "all parts", "other", "free use of all"], k=rng.randint(1, 9))) for _ in range(150)]
+    want = []
+    for doc_id, text in enumerate(texts):
+        lines = [line for line in canonical_lines(text) if line]
+        runs = {(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)}
+        held = {(i, j, name) for i, j in runs for name, known in licences if sum(lines[i:j], []) == canonical_words(known)}
+        want += [(doc_id, name) for i, j, name in held if not any(a <= i and j <= b and (a, b) != (i, j) for a, b, _ in held)]
+    rows = list(enumerate(texts))
+    found = scan_licenses(spark.createDataFrame(rows + rows[:40], "doc_id int, text string"), spark.createDataFrame(licences, "license_id string, text string"))
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == sorted(want + [w for w in want if w[0] < 40]) and want
 
 
 def test_licence_among_other_text_is_found(spark):

@@ -1,4 +1,4 @@
-"""Finds known licence texts by the words of their canonical form."""
+"""Finds known licence texts by the digests of their canonical form."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,25 +44,34 @@ def canonical_lines(text: str) -> list[list[str]]:
     return [[EQUIVALENT.get(word, word) for word in _WORD.findall(line)] for line in text.split("\n")]
 
 
-class KnownTexts:
-    """Looks up runs of whole lines among known texts."""
+def known_digest(words: list[str]) -> str:
+    """SHA-256 of canonical words joined by one space."""
+    return hashlib.sha256(" ".join(words).encode()).hexdigest()
 
-    def __init__(self, texts: list[tuple[str, str]]) -> None:
-        licenses = defaultdict(set)
-        for license_id, text in texts:
-            licenses[tuple(word for line in canonical_lines(text) for word in line)].add(license_id)
-        licenses.pop((), None)
-        self.by_first_word = defaultdict(list)
-        for form in sorted(licenses, key=len, reverse=True):
-            digest = hashlib.sha256(" ".join(form).encode()).hexdigest()
-            self.by_first_word[form[0]].append((list(form), sorted(licenses[form]), digest))
+
+def canonical_words(text: str) -> list[str]:
+    return [word for line in canonical_lines(text) for word in line]
+
+
+class TextRuns:
+    """Hashes the runs of whole lines that may be a known text.
+
+    A run is hashed if it starts with the first word of a known text and has as
+    many words; whether it is one is for the digest to tell.
+    """
+
+    def __init__(self, forms: list[list[str]]) -> None:
+        lengths = defaultdict(set)
+        for form in forms:
+            lengths[form[0]].add(len(form))
+        self.lengths = {word: sorted(found) for word, found in lengths.items()}
         # a text can only be held where its longest word is, in some spelling
-        longest = {max(form, key=lambda word: (len(word), word)) for form in licenses}
+        longest = {max(form, key=lambda word: (len(word), word)) for form in forms}
         others = {"holder": "owner", "holders": "owners", "commercial": "noncommercial"} | EQUIVALENT
         self.telling = sorted(longest | {spelling for spelling, common in others.items() if common in longest})
 
-    def find(self, text: str) -> Iterator[tuple[str, int, str, str]]:
-        """``scope, place, license_id, digest`` of the known texts held, the longest at each line."""
+    def digests(self, text: str) -> Iterator[tuple[int, int, str, int, str]]:
+        """``first word, word after the last, scope, place, digest`` of each run."""
         lowered = text.lower()
         if not any(word in lowered for word in self.telling):
             return
@@ -73,25 +82,22 @@ class KnownTexts:
                 starts.append(len(words))
                 words += line
         line_at = {start: i for i, start in enumerate([*starts, len(words)])}
-        paragraphs, free = None, 0
+        at = None
         for i, start in enumerate(starts):
-            if start < free:
-                continue
-            for form, license_ids, digest in self.by_first_word.get(words[start], ()):
-                after = line_at.get(start + len(form))
-                if after is None or words[start:start + len(form)] != form:
+            for length in self.lengths.get(words[start], ()):
+                after = line_at.get(start + length)
+                if after is None:
                     continue
-                free = start + len(form)
-                paragraphs = paragraphs or _paragraph_numbers(text)
-                at = [paragraphs[n] for n in lines]
+                if at is None:
+                    paragraphs = _paragraph_numbers(text)
+                    at = [paragraphs[n] for n in lines]
                 if i == 0 and after == len(lines):
                     scope, place = "document", 0
                 elif (i == 0 or at[i - 1] != at[i]) and (after == len(lines) or at[after - 1] != at[after]):
                     scope, place = "paragraph", at[i]
                 else:
                     scope, place = "line", lines[i]
-                yield from ((scope, place, license_id, digest) for license_id in license_ids)
-                break
+                yield start, start + length, scope, place, known_digest(words[start:start + length])
 
 
 def _paragraph_numbers(text: str) -> list[int]:
@@ -114,30 +120,48 @@ def known_licenses(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
+def license_digests(licenses: DataFrame) -> tuple[DataFrame, TextRuns]:
+    """``digest, license_id`` of a reference list of licences, and what to hash in other texts to find them.
+
+    The list is kept by hand and held in memory. Texts without words are left out.
+    """
+    texts = licenses.where("license_id IS NOT NULL AND text IS NOT NULL").select("license_id", "text").collect()
+    forms = [(license_id, words) for license_id, text in texts if (words := canonical_words(text))]
+    known = sorted({(known_digest(words), license_id) for license_id, words in forms})
+    return licenses.sparkSession.createDataFrame(known, "digest string, license_id string"), TextRuns([words for _, words in forms])
+
+
 def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """One row per known text that a document is, or holds as a run of whole lines.
 
-    Returns ``doc_id, scope, place, license_id, digest``; ``scope`` is
-    ``document``, ``paragraph`` (one or more, between empty lines) or ``line``
-    (one or more), ``place`` the number of the first from 0. Comment marks and
-    line breaks do not matter. A text is reported at its widest scope only, and
-    not again for a shorter known text inside it. Null and empty texts match
-    nothing; repeated document rows give repeated rows, and known texts with
-    equal canonical forms are reported once per licence. ``licenses`` is a
-    reference list, held in memory.
+    The digests of such runs are joined with those of the known texts. Returns
+    ``doc_id, scope, place, license_id, digest``; ``scope`` is ``document``,
+    ``paragraph`` (one or more, between empty lines) or ``line`` (one or more),
+    ``place`` the number of the first from 0. Comment marks and line breaks do
+    not matter. A known text inside a longer one is not reported again. Null and
+    empty texts match nothing; repeated document rows give repeated rows, and
+    known texts with equal canonical forms are reported once per licence.
     """
-    known = KnownTexts([tuple(r) for r in licenses.where("license_id IS NOT NULL AND text IS NOT NULL").select("license_id", "text").collect()])
+    known, runs = license_digests(licenses)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(at, *row) for at, text in enumerate(batch.column("text").to_pylist()) if text for row in known.find(text)]
-            at, scope, place, license_id, digest = zip(*found) if found else [()] * 5
+            found = [(i, *run) for i, text in enumerate(batch.column("text").to_pylist()) if text for run in runs.digests(text)]
+            at, first, after, scope, place, digest = zip(*found) if found else [()] * 6
+            rows = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(scope, pa.string()), pa.array(place, pa.int32()),
-                 pa.array(license_id, pa.string()), pa.array(digest, pa.string())],
-                names=["doc_id", "scope", "place", "license_id", "digest"])
-
-    found = StructType([StructField("doc_id", docs.schema["doc_id"].dataType)])
-    for name, kind in (("scope", "string"), ("place", "integer"), ("license_id", "string"), ("digest", "string")):
-        found = found.add(name, kind)
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, found)
+                [batch.column("doc_id").take(rows), batch.column("row").take(rows), pa.array(first, pa.int64()), pa.array(after, pa.int64()),
+                 pa.array(scope, pa.string()), pa.array(place, pa.int32()), pa.array(digest, pa.string())],
+                names=["doc_id", "row", "first", "after", "scope", "place", "digest"])
+
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType)])
+    for name, kind in (("row", "long"), ("first", "long"), ("after", "long"), ("scope", "string"), ("place", "integer"), ("digest", "string")):
+        schema = schema.add(name, kind)
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"))
+    found = texts.mapInArrow(hashed, schema).join(known, "digest")
+    # wider texts come first, so a text inside another ends no later than one before it
+    wider = Window.partitionBy("row").orderBy("first", F.desc("after"))
+    extent = F.struct("after", -F.col("first"))
+    widest = F.max(extent).over(wider.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (found.withColumn("widest", widest).where(F.col("widest") == extent)
+            .select("doc_id", "scope", "place", "license_id", "digest"))
