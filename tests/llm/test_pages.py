@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import pytest
 
@@ -55,3 +56,21 @@ def test_story_beside_article_teasers_is_kept():
     teasers = "".join(f"<article><h3>Teaser {i}</h3></article>" for i in range(6))
     text = main_text(f"<body><div class=story><h1>Title</h1><p>{story}</p><p>{story}</p></div><section>{teasers}</section>")
     assert text.split("\n\n")[:3] == ["Title", story.strip(), story.strip()]
+
+
+def test_scores_find_the_article_without_telling_names():
+    story = "A long paragraph, with commas, and more than a few words in it, as stories have. " * 4
+    menu = "".join(f"<li><a href=/{i}>Part {i}</a>" for i in range(8))
+    page = f"""<body><div class=x1><ul>{menu}</ul></div><div class=x2>Buy now</div>
+        <div class=x3><h1>Title</h1><p>{story}</p><ul><li>one<li><a href=/two>two</a></ul><p>Short end.</p></div>
+        <div class=x4><ul>{menu}</ul></div><div class=x5>Made with care</div>"""
+    assert main_text(page).split("\n\n") == ["Title", story.strip(), "one", "two", "Short end."]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>x", '<p a="', "<!", "<div></p>", "<ul><li>x"])
+def test_broken_and_deep_pages_take_linear_time(piece):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text(piece * n)
+        return time.process_time() - start
+    assert seconds(40_000) < 16 * max(seconds(10_000), 0.01)

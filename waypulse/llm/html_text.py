@@ -2,30 +2,36 @@
 
 Text nodes with the same path of enclosing tags play the same role in a page.
 Paths whose nodes are long and punctuated hold the article; menus, buttons and
-notices have short nodes without punctuation.
+notices have short or linked nodes without punctuation. Names of elements and
+classes only lower a path's score.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-THRESHOLD = 0.02
+#: Share of the strongest path's score that a path needs.
+THRESHOLD = 0.2
 #: How much more the text counts that shares an article or main element with the page's strongest text.
 ARTICLE_BONUS = 5
+#: How much the text counts in elements that by their name lie outside the article.
+NAME_WEIGHT = 0.01
 _TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|title|textarea)\b.*?(?:</\1\s*>|\Z)"
-                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)(?:>|(\Z))|<[!?][^>]*+(?:>|\Z)",
+                     re.S | re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold the article, and classes, ids and roles that mark such parts of a page.
+#: Elements, and classes, ids and roles, that usually lie outside the article.
 OUTSIDE = frozenset("nav footer aside form button select dialog menu head".split())
 BOILERPLATE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                         "disclaimer footer login menu modal nav navbar navigation newsletter notice pagination popup promo "
@@ -43,28 +49,67 @@ CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td
 _PUNCTUATION = re.compile(r"[.,;:!?…،؟。、]")
 
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+class Path(NamedTuple):
+    """A path of enclosing elements: its last element and the number of the path around that."""
+
+    parent: int
+    tag: str
+    outside: bool
+    in_article: bool
+
+
+class Block(NamedTuple):
+    path: int
+    text: str
+    linked: float
+
+
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's place in a path, and whether it lies outside the article."""
+    """The element's place in a path, and whether its name puts it outside the article."""
     names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))).lower() if attributes else ""
     marked = tag not in CONTAINERS and not BOILERPLATE.isdisjoint(names.replace("_", "-").split())
     return (f"{tag}.{names}" if names else tag), tag in OUTSIDE or marked
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """``(path, text)`` of each block of text that may belong to the article, in page order."""
-    stack: list[tuple[str, str, bool]] = []
+def text_blocks(page: str) -> tuple[list[Path], list[Block]]:
+    """All paths, outer ones first, and the blocks of text in page order, with the linked share of each.
+
+    The time grows with the page's length, however deep or broken its markup is.
+    """
+    paths, numbers = [Path(-1, "", False, False)], {}
+    stack, opened = [0], Counter()
     blocks, parts, at = [], [], 0
+    in_link, linked = False, 0
+
+    def close() -> str:
+        tag = paths[stack.pop()].tag
+        opened[tag] -= 1
+        return tag
 
     def flush() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
+        nonlocal in_link, linked
+        raw = "".join(parts)
+        text = " ".join(html.unescape(raw).split())
+        if text:
+            if paths[stack[-1]].tag == "head":
+                close()
+            blocks.append(Block(stack[-1], text, linked / len(raw)))
         parts.clear()
-        if text and stack and stack[-1][0] == "head":
-            stack.pop()
-        if text and not any(outside for _, _, outside in stack):
-            blocks.append((tuple(label for _, label, _ in stack), text))
+        in_link, linked = False, 0
+
+    def add(text: str) -> None:
+        nonlocal linked
+        parts.append(text)
+        linked += len(text) if in_link else 0
 
     for token in _TOKENS.finditer(page):
-        parts.append(page[at:token.start()])
+        add(page[at:token.start()])
+        if token[5] is not None:  # no tag ends in the rest of the page, so it is text
+            at = token.start()
+            break
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -72,57 +117,98 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag in INLINE:
             if tag in VOID:
                 parts.append(" ")
+            elif tag == "a":
+                in_link = not token[2]
             continue
         flush()
         if token[2]:
-            depth = max((i for i, (open_tag, _, _) in enumerate(stack) if open_tag == tag), default=None)
-            if depth is not None:
-                del stack[depth:]
+            while opened[tag] and close() != tag:
+                pass
             continue
         if tag in VOID:
             continue
         # what may stand in a head is void or skipped as a whole, so any other element ends it
-        if stack and (stack[-1][0] in ("p", "head") or stack[-1][0] in CLOSES.get(tag, ())):
-            stack.pop()
+        last = paths[stack[-1]].tag
+        if last in ("p", "head") or last in CLOSES.get(tag, ()):
+            close()
+        around = stack[-1]
         label, outside = _label(tag, token[4])
-        inside_article = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
-        stack.append((tag, label, outside or (tag == "header" and not inside_article)))
-    parts.append(page[at:])
+        number = numbers.setdefault((around, label), len(paths))
+        if number == len(paths):
+            in_article = paths[around].in_article
+            outside = outside or paths[around].outside or (tag == "header" and not in_article)
+            paths.append(Path(around, tag, outside, in_article or tag in ("article", "main")))
+        stack.append(number)
+        opened[tag] += 1
+    add(page[at:])
     flush()
-    return blocks
+    return paths, blocks
+
+
+def _path_scores(paths: list[Path], blocks: list[Block]) -> list[float]:
+    """How much each path looks like the article.
+
+    A path's own strength is the mean number of unlinked characters of its
+    blocks, times one more than their mean number of punctuation marks. It is
+    smoothed over the parts of the page, which are the elements directly below
+    the innermost one that holds all text: a heading or list counts at least
+    half as much as the strongest path in its part.
+    """
+    count, chars, marks, links = ([0.0] * len(paths) for _ in range(4))
+    for path, text, linked in blocks:
+        count[path] += 1
+        chars[path] += len(text) * (1 - linked)
+        marks[path] += len(_PUNCTUATION.findall(text))
+        links[path] += linked
+    weight = [NAME_WEIGHT if path.outside else 1.0 for path in paths]
+    own = [w * c / n * (1 + m / n) if n else 0.0 for w, n, c, m in zip(weight, count, chars, marks)]
+    strongest, held = own.copy(), count.copy()
+    for i in range(len(paths) - 1, 0, -1):
+        around = paths[i].parent
+        strongest[around] = max(strongest[around], strongest[i])
+        held[around] += held[i]
+    common = max(i for i, n in enumerate(held) if n == len(blocks))
+    best = max(range(len(paths)), key=own.__getitem__)
+    part = [0.0] * len(paths)
+    for i, path in enumerate(paths):
+        if i == common and path.in_article:
+            part[i] = strongest[i]
+        elif held[i] < len(blocks):
+            part[i] = part[path.parent] or strongest[i]
+        if best == common or paths[best].parent == common:  # the page has no part of its own for the article
+            part[i] = max(part[i], own[best] * (1 - links[i] / count[i]) if count[i] else 0.0)
+    scores = [max(o, w * p / 2) for o, w, p in zip(own, weight, part)]
+    if paths[best].in_article:
+        home = [False] * len(paths)
+        top = best
+        while paths[paths[top].parent].in_article:
+            top = paths[top].parent
+        for i, path in enumerate(paths):
+            home[i] = i == top or (i > 0 and home[path.parent])
+        scores = [score * (ARTICLE_BONUS if inside else 1) for score, inside in zip(scores, home)]
+    return scores
 
 
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article's blocks, separated by an empty line.
 
-    Per path, the mean number of characters and of punctuation marks of its
-    nodes are smoothed with those of the enclosing paths, so a heading or a
-    list shares the weight of the text around it. Their product is the path's
-    score; paths at least ``threshold`` times as strong as the best are content.
-    Where the best path lies in an ``article`` or ``main`` element, all paths in
-    it count more than those outside.
+    Blocks stay whose path scores at least ``threshold`` times as much as the
+    best path. Where the strongest text lies in an ``article`` or ``main``
+    element, everything in that element counts more than the text outside. A
+    heading also stays if the block after it does, unless its name puts it outside.
     """
-    blocks = text_blocks(page or "")
-    totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        marks = len(_PUNCTUATION.findall(text))
-        for depth in range(len(path) + 1):
-            total = totals[path[:depth]]
-            total[0] += 1
-            total[1] += len(text)
-            total[2] += marks
-    scores = {}
-    for path in {path for path, _ in blocks}:
-        levels = [totals[path[:depth]] for depth in range(len(path), -1, -1)]
-        weights = [0.5**i for i in range(len(levels))]
-        length, marks = (sum(w * level[k] / level[0] for w, level in zip(weights, levels)) / sum(weights) for k in (1, 2))
-        scores[path] = length * (1 + marks)
-    best = max(scores, key=lambda path: (scores[path], path), default=())
-    depth = next((i for i, label in enumerate(best, 1) if label.split(".")[0] in ("article", "main")), None)
-    if depth:
-        scores = {path: score * (ARTICLE_BONUS if path[:depth] == best[:depth] else 1) for path, score in scores.items()}
-    limit = threshold * max(scores.values(), default=0)
-    return "\n\n".join(text for path, text in blocks if scores[path] >= limit)
+    paths, blocks = text_blocks(page or "")
+    if not blocks:
+        return ""
+    scores = _path_scores(paths, blocks)
+    limit = threshold * max(scores[block.path] for block in blocks)
+    kept, following = [], False
+    for path, text, _ in reversed(blocks):
+        heading = paths[path].tag in _HEADINGS and not paths[path].outside
+        following = scores[path] >= limit or (heading and following)
+        if following:
+            kept.append(text)
+    return "\n\n".join(reversed(kept))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
