@@ -8,6 +8,7 @@ import pytest
 
 from corpus_words import words
 from waypulse.llm.jaccard_join import JoinSettings, similar_groups
+from waypulse.llm.near_dedup import drop_near_duplicates
 
 
 def all_pairs(texts: dict[int, str | None], k: int, pct: int) -> dict[int, tuple[int, int]]:
@@ -49,3 +50,17 @@ def test_odd_rows_keep_their_place(spark, odd_docs):
     assert [r.component_id for r in found.where("doc_id IS NULL").collect()] == [None]
     assert {r.component_id for r in found.where("doc_id IN (0, 2)").collect()} == {0}
     assert similar_groups(odd_docs.limit(0)).count() == 0
+
+
+def test_one_document_stays_for_repeated_rows_and_ids(spark):
+    base, other, third = words(120, 21), words(90, 22), words(70, 23)
+    near = base.replace(" ", " x ", 2)
+    rows = [(1, base, "a"), (2, near, "b"), (5, other, "c"), (5, other, "c"), (5, other, "d"), (6, third, "e"), (6, base, "f"),
+            (7, None, "g"), (7, None, "g"), (8, None, "h"), (None, base, "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert [g for g in got if g[1] in (other, third, "")] == [(5, other), (6, third), (7, ""), (8, "")]
+    assert len([g for g in got if g[0] and g[1] in (base, near)]) == 1 and (0, base) in got
+    assert drop_near_duplicates(docs.limit(0)).count() == 0

@@ -238,6 +238,17 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     """One document of each near-duplicate group, with all its columns.
 
     The document with the smallest doc_id stays; rows without a doc_id all stay.
+    Rows that repeat both doc_id and text are one document. Rows that share a
+    doc_id but not the text are documents of their own: each is named by a hash
+    of both, and in their groups the smallest of these names and doc_ids stays.
     """
-    copies = near_duplicates(docs, settings).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    scratch = Scratch(docs.sparkSession, "near-copies")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    repeated = scratch.save(rows.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    once = rows.join(repeated, "doc_id", "left_anti")
+    again = (rows.join(repeated, "doc_id").withColumn("doc_id", F.xxhash64("doc_id", "text"))
+             .dropDuplicates(["doc_id"]))
+    named = once.unionByName(again)
+    copies = scratch.save(near_duplicates(named, settings).where("NOT kept").select("doc_id"))
+    return named.join(copies, "doc_id", "left_anti").select("row.*")
