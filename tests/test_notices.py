@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waypulse.lexicon import load_lexicon
+from waypulse.schemas import CHAT_MESSAGES
 from waypulse.sources.tables import read_table
 from waypulse.streaming import notices
 
@@ -55,3 +56,25 @@ def test_notices_are_the_same_for_any_batches(spark, tables, expected, tmp_path,
         notices.start_notices(spark, lex, f"{root}/chat", f"{root}/reports", f"{root}/notices", f"{root}/checkpoint")  # a restart
     got = [tuple(r) for r in notices.read_notices(spark, f"{root}/notices").collect()]
     assert len(got) == len(expected) > 0 and set(got) == expected
+
+
+def test_a_busy_checkpoint_is_worked_on_by_day(spark, tables, tmp_path):
+    """Remembered rows are packed per day of asking, and a question before midnight is answered after it."""
+    lex, root = load_lexicon(spark, tables), str(tmp_path)
+    name, marker = min(a for a, c in lex.alias_to_checkpoint.items() if a == c), lex.feed_questions[0]
+    start = dt.datetime(2025, 3, 1, 0, 30)
+    # made-up rows: a report every hour for four days and one question half an hour before midnight
+    asked = start.replace(hour=23)
+    spark.createDataFrame([("g", 1, 2**60 + 1, asked + dt.timedelta(minutes=30), f"{name} {marker}", None)],
+                          CHAT_MESSAGES).write.parquet(f"{root}/chat")
+    reports = spark.range(96).select(
+        F.format_string("r%02d", "id").alias("report_id"), F.lit("g").alias("group_name"), F.col("id").alias("message_id"),
+        F.lit(0).alias("pos"), F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * 3_600_000_000).alias("sent_time"),
+        F.lit(False).alias("is_admin"), F.lit(name).alias("checkpoint"), F.lit("c").alias("city"),
+        F.lit("open").alias("status"), F.lit("both").alias("direction"))
+    reports.write.parquet(f"{root}/reports")
+    query = notices.start_notices(spark, lex, f"{root}/chat", f"{root}/reports", f"{root}/notices", f"{root}/checkpoint")
+    got = notices.read_notices(spark, f"{root}/notices").collect()
+    assert [(r.sender_id, r.report_id) for r in got] == [(2**60 + 1, "r24")]
+    remembered = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(remembered) < 20, remembered

@@ -1,14 +1,17 @@
 """Live notifications: whoever asks about a checkpoint is told of the next report on it.
 
 Questions and reports are two streams that meet in keyed state, one key per
-checkpoint. Each stream is read in the order of its send times, and rows of the
-same moment arrive together; the streams may run apart from each other. A report
-is remembered until both have passed it, a question until it is answered or its
-time is up, so the notifications do not depend on how the streams are cut.
+checkpoint and day of asking; a report goes to each day whose questions it may
+answer. So the work on a busy checkpoint is spread over tasks by day. Each stream is
+read in the order of its send times, and rows of the same moment arrive together;
+the streams may run apart from each other. A report is remembered until both have
+passed it, a question until it is answered or its time is up, so the notifications
+do not depend on how the streams are cut.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,27 +29,30 @@ from waypulse.streaming.sources import chat_file_stream, report_file_stream
 
 NOTICE_TOPIC = "question-notices"
 ANSWER_MINUTES = 120
-_QUESTION = ["group_name", "message_id", "sender_id", "asked"]
+DAY = 24 * 60 * 60 * 1_000_000  # microseconds
+_QUESTION = ["asked", "group_name", "message_id", "sender_id"]
 _REPORT = ["reported", "report_id", "status", "direction"]
 _NOTICES = ("group_name string, message_id long, sender_id long, asked long, checkpoint string, "
             "reported long, report_id string, status string, direction string")
 
 
 class OpenQuestions(StatefulProcessor):
-    """Matches the questions about one checkpoint with the first report after each."""
+    """Matches one day's questions about one checkpoint with the first report after each."""
 
     def __init__(self, minutes: int):
         self.limit = minutes * 60_000_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.questions = handle.getListState("questions", "group_name string, message_id long, sender_id long, asked long")
-        self.reports = handle.getListState("reports", "reported long, report_id string, status string, direction string")
+        self.handle = handle
+        self.open = handle.getValueState("open", "questions binary, reports binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(rows)
         is_report = new.report_id.notna()
-        asked = self._with(self.questions, _QUESTION, new[~is_report]).drop_duplicates()
-        told = self._with(self.reports, _REPORT, new[is_report])
+        before = self.open.get()
+        questions, reports = before or (None, None)
+        asked = self._with(questions, new[~is_report].rename(columns={"moment": "asked"})[_QUESTION]).drop_duplicates()
+        told = self._with(reports, new[is_report].rename(columns={"moment": "reported"})[_REPORT])
         # the smallest report_id speaks for its moment; UTF-8 bytes sort by code point
         told = (told.assign(order=told.report_id.str.encode("utf-8")).sort_values(["reported", "order"])
                 .drop_duplicates("reported").drop(columns="order").reset_index(drop=True))
@@ -56,24 +62,32 @@ class OpenQuestions(StatefulProcessor):
         found = found[found.reported <= found.asked + self.limit]
 
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = asked[~answered & (asked.asked + self.limit >= passed).to_numpy()]
-        self._keep(self.questions, waiting)
-        self._keep(self.reports, told[told.reported >= passed])
+        waiting, recent = asked[~answered & (asked.asked + self.limit >= passed).to_numpy()], told[told.reported >= passed]
+        if len(waiting) or len(recent):
+            self.open.update((self._packed(waiting), self._packed(recent)))
+            if before is None:
+                self.handle.registerTimer(((int(key[1]) + 1) * DAY + self.limit) // 1000)
+        elif before is not None:
+            self.open.clear()
         if len(found):
             yield found.assign(checkpoint=key[0])[[c.split()[0] for c in _NOTICES.split(", ")]]
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        """Both streams have passed the last moment that could answer a question of the day."""
+        self.open.clear()
+        return iter(())
+
     @staticmethod
-    def _with(state, columns: list[str], new: pd.DataFrame) -> pd.DataFrame:
+    def _with(kept: bytes | None, new: pd.DataFrame) -> pd.DataFrame:
         """Remembered rows followed by new ones."""
-        kept = pd.DataFrame(list(state.get()) if state.exists() else [], columns=columns)
-        both = pd.concat([kept, new[columns]]) if len(kept) else new[columns]
-        return both.astype({c: "int64" for c in columns if c in ("message_id", "sender_id", "asked", "reported")})
+        return new if kept is None else pd.concat([pd.read_feather(io.BytesIO(kept)).astype(new.dtypes), new])
 
     @staticmethod
-    def _keep(state, rows: pd.DataFrame) -> None:
-        state.clear()
-        if len(rows):
-            state.put([tuple(r) for r in rows.astype(object).itertuples(index=False)])
+    def _packed(rows: pd.DataFrame) -> bytes:
+        """Rows as one value, as a busy day has too many to store each by itself."""
+        packed = io.BytesIO()
+        rows.reset_index(drop=True).to_feather(packed)
+        return packed.getvalue()
 
     def close(self) -> None:
         pass
@@ -81,23 +95,26 @@ class OpenQuestions(StatefulProcessor):
 
 def asked_questions(chat: DataFrame, lex: Lexicon) -> DataFrame:
     """Sentences of messages that are no replies, hold any question marker and name a checkpoint."""
-    sentence = F.col("sentence")
-    sentences = chat.where("reply_to_id IS NULL").select(
+    sentence, markers = F.col("sentence"), [*lex.pipeline_questions, *lex.feed_questions]
+    # a text without any marker has no such sentence and need not be split
+    sentences = chat.where("reply_to_id IS NULL").where(contains_any(F.col("text"), markers)).select(
         "group_name", "message_id", "sender_id", "sent_time", F.explode(split_sentences_expr(F.col("text"))).alias("sentence"))
-    return (sentences.where(contains_any(sentence, [*lex.pipeline_questions, *lex.feed_questions]))
+    return (sentences.where(contains_any(sentence, markers))
             .select("group_name", "message_id", "sender_id", "sent_time", checkpoint_expr(lex).alias("checkpoint"))
             .where("checkpoint IS NOT NULL"))
 
 
 def notices(chat: DataFrame, reports: DataFrame, lex: Lexicon, minutes: int = ANSWER_MINUTES) -> DataFrame:
     """Each question with the first report on its checkpoint sent after it, if one comes in time."""
+    moment, nothing = F.unix_micros("sent_time"), F.lit(None).cast("string")
     questions = asked_questions(chat.withWatermark("sent_time", "0 seconds"), lex).select(
-        "checkpoint", "sent_time", "group_name", "message_id", "sender_id", F.unix_micros("sent_time").alias("asked"),
-        F.lit(None).cast("long").alias("reported"), *[F.lit(None).cast("string").alias(c) for c in _REPORT[1:]])
+        "checkpoint", F.floor(moment / DAY).alias("day"), "sent_time", moment.alias("moment"),
+        "group_name", "message_id", "sender_id", *[nothing.alias(c) for c in _REPORT[1:]])
+    days = F.sequence(F.floor((moment - minutes * 60_000_000) / DAY), F.floor((moment - 1) / DAY))
     said = reports.withWatermark("sent_time", "0 seconds").select(
-        "checkpoint", "sent_time", F.lit(None).cast("string").alias("group_name"),
-        *[F.lit(None).cast("long").alias(c) for c in _QUESTION[1:]], F.unix_micros("sent_time").alias("reported"), *_REPORT[1:])
-    return (questions.union(said).groupBy("checkpoint")
+        "checkpoint", F.explode(days).alias("day"), "sent_time", moment.alias("moment"),
+        nothing.alias("group_name"), F.lit(0).cast("long").alias("message_id"), F.lit(0).cast("long").alias("sender_id"), *_REPORT[1:])
+    return (questions.union(said).groupBy("checkpoint", "day")
             .transformWithStateInPandas(OpenQuestions(minutes), _NOTICES, outputMode="Append", timeMode="EventTime"))
 
 
