@@ -36,6 +36,21 @@ def test_archive_batches_are_applied_once(spark, scratch):
     assert keys == [("g1", 1, "2025-03-01"), ("g1", 2, "2025-03-02"), ("g2", 1, "2025-03-02")]
 
 
+def test_archiving_computes_a_batch_once(spark, scratch):
+    archive, seen = os.path.join(scratch, "archive-once"), spark.sparkContext.accumulator(0)
+    jobs.archive_batch(_msgs(spark, [("g1", 1, datetime(2025, 3, 1, 8), "a", False, False)]), archive, 0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    batch = _msgs(spark, [("g1", i, datetime(2025, 3, 1, 8), "a", False, False) for i in (1, 2, 3)])
+    assert jobs.archive_batch(batch.mapInPandas(counted, MSG_SCHEMA), archive, 1)
+    assert seen.value == 3
+    assert sorted(r.message_id for r in spark.read.parquet(archive).collect()) == [1, 2, 3]
+
+
 def test_window_upsert_equals_current_versions(spark, scratch, small_dir):
     log = read_table(spark, small_dir, "checkpoint_windows")
     target = os.path.join(scratch, "windows")

@@ -73,18 +73,17 @@ def archive_batch(messages: DataFrame, archive_path: str, batch_id: int | str) -
     marker = f"{archive_path.rstrip('/')}/_committed_batches/batch={batch_id}"
     if path_exists(spark, marker):
         return False
-    rows = messages.withColumn("sent_date", utc_date(F.col("sent_time")))
+    rows, staged = messages.withColumn("sent_date", utc_date(F.col("sent_time"))), None
     if path_exists(spark, archive_path):
+        # the batch is stored first, so that it is computed only once
+        staged, schema = f"{archive_path.rstrip('/')}/_staging/{uuid.uuid4().hex}", rows.schema
+        rows.write.mode("overwrite").parquet(staged)
+        rows = spark.read.schema(schema).parquet(staged)
         dates = [r[0] for r in rows.select("sent_date").distinct().collect()]
         existing = (spark.read.schema(rows.schema).parquet(archive_path)
                     .where(F.col("sent_date").isin(dates))
                     .select("group_name", "message_id"))
         rows = rows.join(existing, ["group_name", "message_id"], "left_anti")
-        staged = f"{archive_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        rows.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
-    else:
-        staged = None
     rows.write.mode("append").partitionBy("sent_date").parquet(archive_path)
     spark.createDataFrame([(str(batch_id),)], "batch string").write.mode("overwrite").parquet(marker)
     if staged:
